@@ -368,3 +368,38 @@ def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def purchase_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
     return models.purchase_price_imputation(typed_rows(spark, folder))
+
+
+# ---------------------------------------------------------------- whole runs
+
+
+def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Validates every landed file (archives included), builds silver and gold once,
+    publishes both warehouse tables, and returns the published history."""
+    from pricetrail.plans import pipeline
+
+    base = run_folder(spark, "refresh")
+    bronze = bronze_rows(spark, folder).drop(SOURCE_FILE).unionByName(zip_csv_scan(spark, folder))
+    headers = file_headers(spark, folder)
+    return pipeline.run(
+        spark,
+        bronze,
+        tables.manifest(spark, folder),
+        suite(spark, folder),
+        pipeline.Layout(base),
+        pipeline.Warehouse(path=f"{base}/warehouse"),
+        headers=headers,
+        batches=headers.select(BATCH),
+    )
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Recomputes and stores every dashboard panel and filter list from the gold tables."""
+    from pricetrail.plans import dashboard as panels
+
+    base = run_folder(spark, "dashboard")
+    overwrite_partitions(to_silver(raw_rows(spark, folder)), f"{base}/silver")
+    silver = spark.read.schema(silver_schema()).parquet(f"{base}/silver")
+    overwrite_table(series.station_dimension(silver), f"{base}/stations")
+    stations = spark.read.parquet(f"{base}/stations")
+    return panels.refresh(spark, silver, stations, f"{base}/panels")

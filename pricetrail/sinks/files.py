@@ -38,3 +38,16 @@ def append_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
     writer.parquet(path)
+
+
+def replace_partitioned_table(
+    df: DataFrame, path: str, partition_cols: Sequence[str] = PARTITION_COLUMNS
+) -> None:
+    """Replaces a whole partitioned table (for tables recomputed in full, such as gold)."""
+    (
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_cols)
+        .parquet(path)
+    )

@@ -103,3 +103,19 @@ def join_groups(
         renamed = broadcast_if_small(renamed, max_broadcast_rows)
     cond = [F.col(k).eqNullSafe(F.col(f"_group_{k}")) for k in keys]
     return rows.join(renamed, cond, how).drop(*[f"_group_{k}" for k in keys])
+
+
+def list_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under `path` (any Hadoop filesystem); [] if absent."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
