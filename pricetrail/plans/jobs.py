@@ -363,7 +363,10 @@ def weekly_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    return models.price_anomaly_scores(history_rows(spark, folder))
+    """Scores every observation; the history is stored once and read by every pass."""
+    path = f"{run_folder(spark, 'anomaly')}/history"
+    overwrite_partitions(history_rows(spark, folder), path)
+    return models.price_anomaly_scores(spark.read.schema(history_schema()).parquet(path))
 
 
 def purchase_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
