@@ -280,3 +280,45 @@ def state_price_spread_weekly(typed: DataFrame) -> DataFrame:
         F.try_divide(F.stddev_pop("state_avg"), F.avg("state_avg")).alias("cv"),
     )
 
+
+
+def price_change_frequency(history: DataFrame) -> DataFrame:
+    """How often stations change their price, per (year, month, state, product).
+
+    Over history rows whose price and previous price are both known: `observations`
+    such rows, `changes` those whose price differs from the previous one, and
+    `change_share` = changes / observations.
+    """
+    prev = F.col("prev_sale_price")
+    rows = history.where(_day().isNotNull() & _price().isNotNull() & prev.isNotNull())
+    agg = rows.groupBy(F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product").agg(
+        F.count(F.lit(1)).alias("observations"), F.count_if(_price() != prev).alias("changes")
+    )
+    return agg.withColumn("change_share", F.col("changes") / F.col("observations"))
+
+
+def weekly_avg_price_by_region(typed: DataFrame, products=None) -> DataFrame:
+    """Mean sale price per (Monday week, region, product) for the chosen products."""
+    from pricetrail.profile import DEFAULT_PRODUCTS
+
+    chosen = _dated(typed).where(F.col("product").isin(*(products or DEFAULT_PRODUCTS)))
+    return chosen.groupBy(week_start(_day()).alias("week"), "region", "product").agg(
+        F.count(F.lit(1)).alias("observations"), F.avg(_price()).alias("avg_price")
+    )
+
+
+def city_price_ranking(typed: DataFrame) -> DataFrame:
+    """Cities ranked by mean price per (year, month, state, product), most expensive first.
+
+    Spellings of a city that differ only in case, spacing or accents count as one city,
+    named by its normalized spelling. Only valid state codes and products are ranked.
+    """
+    from pricetrail.functions.text import normalize_spelling
+
+    rows = _valid_codes(_priced(typed)).where(F.col("city").isNotNull())
+    agg = rows.groupBy(
+        F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product",
+        normalize_spelling(F.col("city")).alias("city"),
+    ).agg(F.count(F.lit(1)).alias("observations"), F.avg(_price()).alias("avg_price"))
+    order = Window.partitionBy("year", "month", "state", "product").orderBy(F.col("avg_price").desc())
+    return agg.withColumn("price_rank", F.dense_rank().over(order))

@@ -406,3 +406,18 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     overwrite_table(series.station_dimension(silver), f"{base}/stations")
     stations = spark.read.parquet(f"{base}/stations")
     return panels.refresh(spark, silver, stations, f"{base}/panels")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def price_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.price_change_frequency(history_rows(spark, folder))
+
+
+def weekly_avg_price_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.weekly_avg_price_by_region(typed_rows(spark, folder))
+
+
+def city_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.city_price_ranking(typed_rows(spark, folder))
