@@ -14,11 +14,14 @@ from pricetrail.functions.parsing import (
     parse_decimal_comma,
     strip_suffix,
 )
+from pricetrail.functions.stats import exact_mean, exact_sum
 from pricetrail.functions.text import collapse_spaces, digits_only, normalize_spelling, strip_accents
 
 __all__ = [
     "collapse_spaces",
     "digits_only",
+    "exact_mean",
+    "exact_sum",
     "file_half_year",
     "half_year",
     "is_unparseable",

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.calendar import week_start, year_start
+from pricetrail.functions.stats import exact_mean
 from pricetrail.profile import DEFAULT_BRANDS, DEFAULT_DATE_RANGE, DEFAULT_PRODUCTS, MATRIX_BRANDS
 
 
@@ -47,7 +48,7 @@ def weekly_avg_price(history: DataFrame, products: Sequence[str] = DEFAULT_PRODU
     """Unweighted mean sale price per (Monday week, product) for the chosen products."""
     chosen = history.where(F.col("product").isin(*products))
     return chosen.groupBy(week_start(F.col("collected_on")).alias("time"), "product").agg(
-        F.avg("sale_price").alias("avg_price")
+        exact_mean(F.col("sale_price")).alias("avg_price")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.calendar import half_year, week_start
+from pricetrail.functions.stats import PRICE_DECIMAL, exact_mean, exact_sum, ratio_of_sums
 from pricetrail.profile import ETHANOL, ETHANOL_PARITY, GASOLINE, PRODUCTS, STATES, UNBRANDED
 from pricetrail.workspace import join_groups
 
@@ -39,7 +40,7 @@ def _valid_codes(df: DataFrame) -> DataFrame:
 def weekly_avg_price_by_state(typed: DataFrame) -> DataFrame:
     return _dated(typed).groupBy(week_start(_day()).alias("week"), "state", "product").agg(
         F.count(F.lit(1)).alias("observations"),
-        F.avg(_price()).alias("avg_price"),
+        exact_mean(_price()).alias("avg_price"),
         F.count_distinct("station_id").alias("stations"),
     )
 
@@ -49,7 +50,7 @@ def monthly_price_stats_by_region(typed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min(_price()).alias("min_price"),
         F.max(_price()).alias("max_price"),
-        F.avg(_price()).alias("avg_price"),
+        exact_mean(_price()).alias("avg_price"),
     )
 
 
@@ -116,7 +117,7 @@ def latest_price_per_station_product(typed: DataFrame) -> DataFrame:
         F.col("station_id").isNotNull() & F.col("product").isNotNull() & _day().isNotNull() & _price().isNotNull()
     )
     days = rows.groupBy("station_id", "product", "collected_on").agg(
-        F.avg(_price()).alias("avg_price"), F.count(F.lit(1)).alias("n")
+        exact_mean(_price()).alias("avg_price"), F.count(F.lit(1)).alias("n")
     )
     return days.groupBy("station_id", "product").agg(
         F.max("collected_on").alias("latest_on"),
@@ -131,7 +132,7 @@ def weekly_retail_margin(typed: DataFrame) -> DataFrame:
     margin = _price() - purchase
     return rows.groupBy(week_start(_day()).alias("week"), "product").agg(
         F.count(F.lit(1)).alias("n"),
-        F.avg(margin).alias("avg_margin"),
+        exact_mean(_price().cast(PRICE_DECIMAL) - purchase.cast(PRICE_DECIMAL)).alias("avg_margin"),
         F.avg(F.when(_price() != 0, 100.0 * margin / _price())).alias("avg_margin_pct"),
     )
 
@@ -142,7 +143,7 @@ def weekly_price_dispersion(typed: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.min(_price()).alias("min_price"),
         F.max(_price()).alias("max_price"),
-        F.avg(_price()).alias("avg_price"),
+        exact_mean(_price()).alias("avg_price"),
         F.stddev_samp(_price()).alias("stddev_price"),
         F.median(_price()).alias("median_price"),
     )
@@ -168,8 +169,8 @@ def ethanol_gasoline_parity(typed: DataFrame, parity: float = ETHANOL_PARITY) ->
     rows = _priced(typed).where(F.col("product").isin(ETHANOL, GASOLINE))
     product = F.col("product")
     agg = rows.groupBy(week_start(_day()).alias("week"), "state").agg(
-        F.avg(F.when(product == ETHANOL, _price())).alias("ethanol_avg"),
-        F.avg(F.when(product == GASOLINE, _price())).alias("gasoline_avg"),
+        exact_mean(F.when(product == ETHANOL, _price())).alias("ethanol_avg"),
+        exact_mean(F.when(product == GASOLINE, _price())).alias("gasoline_avg"),
         F.count_if(product == ETHANOL).alias("_ethanol"),
         F.count_if(product == GASOLINE).alias("_gasoline"),
     )
@@ -183,7 +184,7 @@ def state_price_ranking(typed: DataFrame) -> DataFrame:
     """Dense rank of states by mean price, most expensive first, per (year, month, product)."""
     rows = _valid_codes(_priced(typed))
     agg = rows.groupBy(F.year(_day()).alias("year"), F.month(_day()).alias("month"), "product", "state").agg(
-        F.avg(_price()).alias("avg_price")
+        exact_mean(_price()).alias("avg_price")
     )
     order = Window.partitionBy("year", "month", "product").orderBy(F.col("avg_price").desc())
     return agg.withColumn("price_rank", F.dense_rank().over(order))
@@ -195,7 +196,7 @@ def cheapest_stations_latest_week(typed: DataFrame, top: int = 3) -> DataFrame:
     latest_week = week_start(rows.select(F.max(_day())).scalar())
     # A range on the raw date keeps the predicate pushable to the scan.
     week_rows = rows.where((_day() >= latest_week) & (_day() < F.date_add(latest_week, 7)))
-    agg = week_rows.groupBy("state", "product", "station_id").agg(F.avg(_price()).alias("avg_price"))
+    agg = week_rows.groupBy("state", "product", "station_id").agg(exact_mean(_price()).alias("avg_price"))
     order = Window.partitionBy("state", "product").orderBy(F.col("avg_price").asc(), F.col("station_id").asc())
     ranked = agg.withColumn("position", F.row_number().over(order)).where(F.col("position") <= top)
     return ranked.select(latest_week.alias("week"), "state", "product", "position", "station_id", "avg_price")
@@ -204,7 +205,7 @@ def cheapest_stations_latest_week(typed: DataFrame, top: int = 3) -> DataFrame:
 def weekly_price_index(typed: DataFrame) -> DataFrame:
     """Weekly mean price per product as an index, 100 at the product's first week."""
     rows = _priced(typed).where(F.col("product").isin(*PRODUCTS))
-    weekly = rows.groupBy(week_start(_day()).alias("week"), "product").agg(F.avg(_price()).alias("avg_price"))
+    weekly = rows.groupBy(week_start(_day()).alias("week"), "product").agg(exact_mean(_price()).alias("avg_price"))
     first = Window.partitionBy("product").orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     base = F.first("avg_price").over(first)
     return weekly.withColumn("index", F.try_divide(100.0 * F.col("avg_price"), base))
@@ -213,7 +214,7 @@ def weekly_price_index(typed: DataFrame) -> DataFrame:
 def yoy_price_change(typed: DataFrame) -> DataFrame:
     """Monthly mean price per product against the same month one year earlier."""
     monthly = _priced(typed).groupBy("product", F.year(_day()).alias("year"), F.month(_day()).alias("month")).agg(
-        F.avg(_price()).alias("avg_price")
+        exact_mean(_price()).alias("avg_price")
     )
     year_before = Window.partitionBy("product", "month").orderBy("year").rangeBetween(-1, -1)
     prev = F.first("avg_price").over(year_before)
@@ -225,7 +226,7 @@ def brand_price_premium(typed: DataFrame, unbranded: str = UNBRANDED) -> DataFra
     """Monthly mean price per brand against unbranded stations of the same state."""
     rows = _priced(typed).where(F.col("brand").isNotNull() & F.col("state").isNotNull())
     keys = [F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product"]
-    agg = rows.groupBy(*keys, "brand").agg(F.avg(_price()).alias("avg_price"))
+    agg = rows.groupBy(*keys, "brand").agg(exact_mean(_price()).alias("avg_price"))
     market = Window.partitionBy("year", "month", "state", "product")
     with_base = agg.withColumn("branca_avg", F.max(F.when(F.col("brand") == unbranded, F.col("avg_price"))).over(market))
     out = with_base.where(F.col("brand") != unbranded)
@@ -237,11 +238,11 @@ def station_premium_vs_state(typed: DataFrame) -> DataFrame:
     rows = _priced(typed).where(F.col("station_id").isNotNull())
     keys = [F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product"]
     per_station = rows.groupBy(*keys, "station_id").agg(
-        F.sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
+        exact_sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     market = Window.partitionBy("year", "month", "state", "product")
-    state_avg = F.sum("_sum").over(market) / F.sum("_n").over(market)
-    out = per_station.withColumns({"station_avg": F.col("_sum") / F.col("_n"), "state_avg": state_avg})
+    state_avg = ratio_of_sums(F.sum("_sum").over(market), F.sum("_n").over(market))
+    out = per_station.withColumns({"station_avg": ratio_of_sums(F.col("_sum"), F.col("_n")), "state_avg": state_avg})
     premium = F.when(F.col("state_avg") != 0, 100.0 * (F.col("station_avg") / F.col("state_avg") - 1))
     return out.withColumn("premium_pct", premium).drop("_sum", "_n")
 
@@ -250,14 +251,14 @@ def rolling_4_week_avg_price(typed: DataFrame, weeks: int = 4) -> DataFrame:
     """Mean price over each week and the `weeks - 1` calendar weeks before it."""
     rows = _priced(typed).where(F.col("product").isin(*PRODUCTS))
     weekly = rows.groupBy(week_start(_day()).alias("week"), "product").agg(
-        F.sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
+        exact_sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
     )
     span = Window.partitionBy("product").orderBy(F.unix_date("week")).rangeBetween(-7 * (weeks - 1), 0)
     return weekly.select(
         "week",
         "product",
         F.sum("_n").over(span).alias("rows"),
-        (F.sum("_sum").over(span) / F.sum("_n").over(span)).alias("rolling_avg"),
+        ratio_of_sums(F.sum("_sum").over(span), F.sum("_n").over(span)).alias("rolling_avg"),
     )
 
 
@@ -271,7 +272,7 @@ def state_price_spread_weekly(typed: DataFrame) -> DataFrame:
     """Per (week, product): number of states, lowest and highest state mean, and their CV."""
     rows = _valid_codes(_priced(typed))
     per_state = rows.groupBy(week_start(_day()).alias("week"), "product", "state").agg(
-        F.avg(_price()).alias("state_avg")
+        exact_mean(_price()).alias("state_avg")
     )
     return per_state.groupBy("week", "product").agg(
         F.count(F.lit(1)).alias("states"),
@@ -303,7 +304,7 @@ def weekly_avg_price_by_region(typed: DataFrame, products=None) -> DataFrame:
 
     chosen = _dated(typed).where(F.col("product").isin(*(products or DEFAULT_PRODUCTS)))
     return chosen.groupBy(week_start(_day()).alias("week"), "region", "product").agg(
-        F.count(F.lit(1)).alias("observations"), F.avg(_price()).alias("avg_price")
+        F.count(F.lit(1)).alias("observations"), exact_mean(_price()).alias("avg_price")
     )
 
 
@@ -319,6 +320,6 @@ def city_price_ranking(typed: DataFrame) -> DataFrame:
     agg = rows.groupBy(
         F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product",
         normalize_spelling(F.col("city")).alias("city"),
-    ).agg(F.count(F.lit(1)).alias("observations"), F.avg(_price()).alias("avg_price"))
+    ).agg(F.count(F.lit(1)).alias("observations"), exact_mean(_price()).alias("avg_price"))
     order = Window.partitionBy("year", "month", "state", "product").orderBy(F.col("avg_price").desc())
     return agg.withColumn("price_rank", F.dense_rank().over(order))

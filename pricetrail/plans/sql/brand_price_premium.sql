@@ -12,7 +12,7 @@ WITH typed AS (
 ),
 agg AS (
     SELECT CAST(year(collected_on) AS INTEGER) AS year, CAST(month(collected_on) AS INTEGER) AS month, state, product, brand,
-           avg(sale_price) AS avg_price
+           (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS avg_price
     FROM typed
     WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL AND brand IS NOT NULL AND state IS NOT NULL
     GROUP BY ALL

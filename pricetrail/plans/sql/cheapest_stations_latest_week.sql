@@ -13,7 +13,7 @@ WITH typed AS (
 rows_ AS (SELECT * FROM typed WHERE station_id IS NOT NULL AND collected_on IS NOT NULL AND sale_price IS NOT NULL),
 latest AS (SELECT CAST(date_trunc('week', max(collected_on)) AS DATE) AS week FROM rows_),
 agg AS (
-    SELECT r.state, r.product, r.station_id, avg(r.sale_price) AS avg_price
+    SELECT r.state, r.product, r.station_id, (CAST(sum(CAST(r.sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(r.sale_price), 0)) AS avg_price
     FROM rows_ r, latest l WHERE CAST(date_trunc('week', r.collected_on) AS DATE) = l.week
     GROUP BY ALL
 )

@@ -13,7 +13,7 @@ WITH typed AS (
 agg AS (
     SELECT CAST(year(collected_on) AS INTEGER) AS year, CAST(month(collected_on) AS INTEGER) AS month, state, product,
            upper(strip_accents(regexp_replace(trim(regexp_replace(city, '\s+', ' ', 'g')), '\s+', ' ', 'g'))) AS city,
-           count(*) AS observations, avg(sale_price) AS avg_price
+           count(*) AS observations, (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS avg_price
     FROM typed
     WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL AND city IS NOT NULL
       AND state IN ('AC', 'AL', 'AM', 'AP', 'BA', 'CE', 'DF', 'ES', 'GO', 'MA', 'MG', 'MS', 'MT', 'PA', 'PB', 'PE', 'PI', 'PR', 'RJ', 'RN', 'RO', 'RR', 'RS', 'SC', 'SE', 'SP', 'TO') AND product IN ('DIESEL', 'DIESEL S10', 'ETANOL', 'GASOLINA', 'GASOLINA ADITIVADA', 'GNV')

@@ -12,8 +12,8 @@ WITH typed AS (
 ),
 agg AS (
     SELECT CAST(date_trunc('week', collected_on) AS DATE) AS week, state,
-           avg(CASE WHEN product = 'ETANOL' THEN sale_price END) AS ethanol_avg,
-           avg(CASE WHEN product = 'GASOLINA' THEN sale_price END) AS gasoline_avg
+           (CAST(sum(CAST(CASE WHEN product = 'ETANOL' THEN sale_price END AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(CASE WHEN product = 'ETANOL' THEN sale_price END), 0)) AS ethanol_avg,
+           (CAST(sum(CAST(CASE WHEN product = 'GASOLINA' THEN sale_price END AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(CASE WHEN product = 'GASOLINA' THEN sale_price END), 0)) AS gasoline_avg
     FROM typed
     WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL AND product IN ('ETANOL', 'GASOLINA')
     GROUP BY ALL

@@ -15,6 +15,6 @@ rows_ AS (
     WHERE station_id IS NOT NULL AND product IS NOT NULL AND collected_on IS NOT NULL AND sale_price IS NOT NULL
 ),
 latest AS (SELECT station_id, product, max(collected_on) AS latest_on FROM rows_ GROUP BY ALL)
-SELECT l.station_id, l.product, l.latest_on, avg(r.sale_price) AS latest_price, count(*) AS rows_on_day
+SELECT l.station_id, l.product, l.latest_on, (CAST(sum(CAST(r.sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(r.sale_price), 0)) AS latest_price, count(*) AS rows_on_day
 FROM latest l JOIN rows_ r ON r.station_id = l.station_id AND r.product = l.product AND r.collected_on = l.latest_on
 GROUP BY ALL

@@ -11,7 +11,7 @@ WITH typed AS (
     FROM price_observations
 ),
 weekly AS (
-    SELECT CAST(date_trunc('week', collected_on) AS DATE) AS time, product, avg(sale_price) AS avg_price
+    SELECT CAST(date_trunc('week', collected_on) AS DATE) AS time, product, (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS avg_price
     FROM typed WHERE product IN ('DIESEL', 'DIESEL S10', 'GASOLINA', 'GASOLINA ADITIVADA') GROUP BY ALL
 )
 SELECT product, max(time) AS week, arg_max(avg_price, time) AS avg_price

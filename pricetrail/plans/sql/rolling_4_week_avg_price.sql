@@ -15,6 +15,6 @@ rows_ AS (
     WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL AND product IN ('DIESEL', 'DIESEL S10', 'ETANOL', 'GASOLINA', 'GASOLINA ADITIVADA', 'GNV')
 ),
 weeks AS (SELECT DISTINCT product, week FROM rows_)
-SELECT w.week, w.product, count(*) AS rows, avg(r.sale_price) AS rolling_avg
+SELECT w.week, w.product, count(*) AS rows, (CAST(sum(CAST(r.sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(r.sale_price), 0)) AS rolling_avg
 FROM weeks w JOIN rows_ r ON r.product = w.product AND r.week BETWEEN w.week - INTERVAL 21 DAY AND w.week
 GROUP BY ALL

@@ -14,8 +14,8 @@ rows_ AS (
     SELECT *, CAST(year(collected_on) AS INTEGER) AS year, CAST(month(collected_on) AS INTEGER) AS month
     FROM typed WHERE station_id IS NOT NULL AND collected_on IS NOT NULL AND sale_price IS NOT NULL
 ),
-markets AS (SELECT year, month, state, product, avg(sale_price) AS state_avg FROM rows_ GROUP BY ALL),
-stations_ AS (SELECT year, month, state, product, station_id, avg(sale_price) AS station_avg FROM rows_ GROUP BY ALL)
+markets AS (SELECT year, month, state, product, (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS state_avg FROM rows_ GROUP BY ALL),
+stations_ AS (SELECT year, month, state, product, station_id, (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS station_avg FROM rows_ GROUP BY ALL)
 SELECT s.*, m.state_avg,
        CASE WHEN m.state_avg = 0 THEN NULL ELSE 100.0 * (s.station_avg / m.state_avg - 1) END AS premium_pct
 FROM stations_ s JOIN markets m

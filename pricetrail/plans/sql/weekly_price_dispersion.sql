@@ -11,5 +11,5 @@ WITH typed AS (
     FROM price_observations
 )
 SELECT CAST(date_trunc('week', collected_on) AS DATE) AS week, product, count(*) AS n, min(sale_price) AS min_price, max(sale_price) AS max_price,
-       avg(sale_price) AS avg_price, stddev_samp(sale_price) AS stddev_price, median(sale_price) AS median_price
+       (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS avg_price, stddev_samp(sale_price) AS stddev_price, median(sale_price) AS median_price
 FROM typed WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL GROUP BY ALL

@@ -12,7 +12,7 @@ WITH typed AS (
 ),
 monthly AS (
     SELECT product, CAST(year(collected_on) AS INTEGER) AS year, CAST(month(collected_on) AS INTEGER) AS month,
-           avg(sale_price) AS avg_price
+           (CAST(sum(CAST(sale_price AS DECIMAL(18,6))) AS DOUBLE) / NULLIF(count(sale_price), 0)) AS avg_price
     FROM typed WHERE collected_on IS NOT NULL AND sale_price IS NOT NULL GROUP BY ALL
 )
 SELECT a.product, a.year, a.month, a.avg_price, b.avg_price AS prev_year_avg,
