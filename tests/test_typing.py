@@ -65,7 +65,7 @@ def test_decimal_comma_prices(spark, texts):
 
 def test_spelling_normalization(spark):
     # Made-up city spellings: composed and decomposed accents, case, spacing.
-    texts = ["SÃO PAULO", "São  Paulo ", "sao paulo", "\tJOÃO PESSOA", "Ĳssel"]
+    texts = ["S\u00c3O PAULO", "Sa\u0303o  Paulo ", "sao paulo", "\tJO\u00c3O\u00a0PESSOA", "\u0132ssel"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(normalize_spelling(F.col("t")).alias("n")).collect()]
-    assert got == ["SAO PAULO", "SAO PAULO", "SAO PAULO", "JOAO PESSOA", "ĲSSEL"]
+    assert got == ["SAO PAULO", "SAO PAULO", "SAO PAULO", "JOAO PESSOA", "\u0132SSEL"]
