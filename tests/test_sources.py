@@ -48,7 +48,7 @@ def test_files_with_reordered_headers_keep_values_under_their_names(spark, tmp_p
 
 
 def test_byte_order_mark_and_crlf_are_not_part_of_values(spark, tmp_path):
-    text = "﻿" + line(HEADER) + "\r\n" + line(ROW) + "\r\n\r\n" + line(ROW[:10]) + "\r\n"
+    text = "\ufeff" + line(HEADER) + "\r\n" + line(ROW) + "\r\n\r\n" + line(ROW[:10]) + "\r\n"
     (tmp_path / "sh_2019_02.csv").write_bytes(text.encode("utf-8"))
     rows = read_delimited(spark, str(tmp_path)).collect()
     assert len(rows) == 2
