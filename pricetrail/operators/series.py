@@ -6,6 +6,8 @@ hold a large share of all rows. The lag is therefore computed per (series, day):
 a day by a window over that day's rows, and across days from a small per-day table
 (one row per series and day, so its size is bounded by the calendar, not by the rows)
 that is joined back on the same (series, day) key the detail rows are partitioned by.
+Repeated rows are collapsed before any window, so a large group of copies never lands
+in one task either.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.profile import (
     DATE_COLUMN,
+    RAW_COLUMNS,
     HISTORY_COLUMNS,
     SERIES_KEYS,
     SERIES_TIE_COLUMNS,
@@ -32,6 +35,10 @@ def _asc_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
+# Copies of one row expanded by one task at most; larger groups are split into chunks.
+COPIES_PER_TASK = 100_000
+
+
 def price_history(
     silver: DataFrame,
     keys: Sequence[str] = SERIES_KEYS,
@@ -44,10 +51,16 @@ def price_history(
     Series order: date ascending with NULL first, then price and the tie columns ascending
     with NULLs last. NULL keys form their own series; NULL values are not skipped.
     One row out per row in.
+
+    Rows equal in every column are collapsed first (map-side), so any number of copies
+    costs one row in the windows: the first copy follows the previous distinct row, and
+    every further copy follows an identical row (same price and date, 0 days). The
+    further copies are re-expanded in chunks spread over many tasks.
     """
     keys = list(keys)
-    segment = F.struct(*[F.col(k) for k in keys], F.col(day))
-    rows = silver.withColumn(_SEGMENT, segment)
+    columns = [c for c in RAW_COLUMNS if c in silver.columns]
+    distinct = silver.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    rows = distinct.withColumn(_SEGMENT, F.struct(*[F.col(k) for k in keys], F.col(day)))
 
     # Within a (series, day): the previous row is the previous row of the day.
     within = Window.partitionBy(_SEGMENT).orderBy(*_asc_nulls_last([price, *ties]))
@@ -73,19 +86,30 @@ def price_history(
     )
 
     first = F.col("_position") == 1
-    joined = detail.join(days, _SEGMENT, "left")
-    prev_price = F.when(first, F.col("_prev_day_price")).otherwise(F.col("_prev_in_day"))
-    prev_day = F.when(first, F.col("_prev_day")).otherwise(F.col(day))
-    out = joined.withColumns(
-        {
-            "prev_sale_price": prev_price,
-            "prev_collected_on": prev_day,
-        }
-    ).withColumn("days_since_prev", F.datediff(F.col(day), F.col("prev_collected_on")))
-    if "year" not in out.columns:
-        out = out.withColumns({"year": F.year(day), "month": F.month(day)})
-    wanted = [c for c in HISTORY_COLUMNS if c in out.columns]
-    return out.select(*wanted)
+    firsts = detail.join(days, _SEGMENT, "left").select(
+        *columns,
+        F.when(first, F.col("_prev_day_price")).otherwise(F.col("_prev_in_day")).alias("prev_sale_price"),
+        F.when(first, F.col("_prev_day")).otherwise(F.col(day)).alias("prev_collected_on"),
+    )
+    repeats = _further_copies(distinct, columns, day, price)
+    out = firsts.unionByName(repeats)
+    out = out.withColumn("days_since_prev", F.datediff(F.col(day), F.col("prev_collected_on")))
+    out = out.withColumns({"year": F.year(day), "month": F.month(day)})
+    return out.select(*[c for c in HISTORY_COLUMNS if c in out.columns])
+
+
+def _further_copies(distinct: DataFrame, columns: list[str], day: str, price: str) -> DataFrame:
+    """Copies 2..n of every row seen n > 1 times, each following an identical row."""
+    repeated = distinct.where(F.col("_copies") > 1).withColumn("_extra", F.col("_copies") - 1)
+    chunks = F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / COPIES_PER_TASK).cast("int"))
+    spread = repeated.select(*columns, "_extra", F.explode(chunks).alias("_chunk")).withColumn(
+        "_count", F.least(F.lit(COPIES_PER_TASK), F.col("_extra") - F.col("_chunk") * COPIES_PER_TASK)
+    )
+    # An explicit task count keeps adaptive execution from merging the chunks back.
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = spread.repartition(tasks, F.xxhash64(*columns, F.col("_chunk")))
+    copies = spread.select(*columns, F.explode(F.sequence(F.lit(1), F.col("_count"))).alias("_n"))
+    return copies.select(*columns, F.col(price).alias("prev_sale_price"), F.col(day).alias("prev_collected_on"))
 
 
 def latest_per_key(
@@ -133,7 +157,8 @@ def brand_switches(
     in `price_history`: within the day by a window, across days from the last row of the
     previous day, taken by an aggregate that keeps the day's greatest ordering key.
     """
-    rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    # A copy of the row before it never changes brand, so copies are dropped first.
+    rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull()).distinct()
     rows = rows.withColumn(_SEGMENT, F.struct(F.col(key), F.col(day)))
     within = Window.partitionBy(_SEGMENT).orderBy(*_asc_nulls_last(ties))
     detail = rows.withColumns(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -96,3 +98,20 @@ def test_validation_history_appends_every_run(spark, sf0001, scratch):
     assert stored.select("run_id").distinct().count() == 3
     assert stored.count() == 3 * results.count()
     assert same_rows(stored.where(F.col("run_id") == stored.first().run_id).drop("run_id"), results)
+
+
+def test_large_groups_of_copies_are_expanded_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(series, "COPIES_PER_TASK", 3)
+    # Made-up rows: one line delivered ten times, then a later line.
+    line = ("SE", "SP", "SANTOS", "POSTO", "001", "RUA", "1", None, "CENTRO", "11000-000", "GASOLINA",
+            "04/01/2021", "5,10", None, "R$ / litro", "RAIZEN")
+    later = line[:11] + ("06/01/2021", "5,30") + line[13:]
+    schema = ", ".join(f"{c} string" for c in
+                       ["region", "state", "city", "station_name", "station_id", "street", "street_number",
+                        "address_extra", "district", "postal_code", "product", "collected_on", "sale_price",
+                        "purchase_price", "unit", "brand"])
+    raw = spark.createDataFrame([line] * 10 + [later], schema)
+    history = series.price_history(to_silver(raw)).collect()
+    assert len(history) == 11
+    gaps = Counter((r.prev_sale_price, r.days_since_prev) for r in history)
+    assert gaps == Counter({(None, None): 1, (5.1, 0): 9, (5.1, 2): 1})
