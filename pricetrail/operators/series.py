@@ -2,12 +2,13 @@
 
 A series is one (station_id, product) ordered by date, then by the tie columns. A plain
 window over the series would put all rows of a station in one task, and one tax id can
-hold a large share of all rows. The lag is therefore computed per (series, day): within
-a day by a window over that day's rows, and across days from a small per-day table
-(one row per series and day, so its size is bounded by the calendar, not by the rows)
-that is joined back on the same (series, day) key the detail rows are partitioned by.
-Repeated rows are collapsed before any window, so a large group of copies never lands
-in one task either.
+hold a large share of all rows. The series order is split into segments
+that share the leading order columns, e.g. (series, day, price): inside a segment the
+previous row has the same date and price, and the first row of a segment follows the
+previous segment, found by a window over the distinct segments (one row per series,
+day and price, bounded by the calendar and the price grid, not by the rows). The
+segments are joined back on the key the detail rows are partitioned by. Repeated rows
+are collapsed before any window, so a large group of copies never lands in one task.
 """
 
 from __future__ import annotations
@@ -60,36 +61,29 @@ def price_history(
     keys = list(keys)
     columns = [c for c in RAW_COLUMNS if c in silver.columns]
     distinct = silver.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    rows = distinct.withColumn(_SEGMENT, F.struct(*[F.col(k) for k in keys], F.col(day)))
-
-    # Within a (series, day): the previous row is the previous row of the day.
-    within = Window.partitionBy(_SEGMENT).orderBy(*_asc_nulls_last([price, *ties]))
-    detail = rows.withColumns(
-        {
-            "_position": F.row_number().over(within),
-            "_prev_in_day": F.lag(price).over(within),
-        }
-    )
+    rows = distinct.withColumn(_SEGMENT, F.struct(*[F.col(k) for k in keys], F.col(day), F.col(price)))
 
-    # Last price of each (series, day): NULL prices sort last, so a day with any NULL
-    # price ends with NULL; otherwise it ends with its highest price.
-    days = rows.groupBy(_SEGMENT).agg(
-        F.when(F.count(F.lit(1)) == F.count(price), F.max(price)).alias("_last_price")
-    )
+    # Within a (series, day, price) segment every row after the first follows a row
+    # with the same price and date; only the first row needs the previous segment.
+    within = Window.partitionBy(_SEGMENT).orderBy(*_asc_nulls_last(ties))
+    detail = rows.withColumn("_position", F.row_number().over(within))
+
+    # Segments in series order (date with NULL first, then price with NULLs last): one
+    # row per series, day and price, so a window per series stays small.
     across = Window.partitionBy(*[F.col(f"{_SEGMENT}.{k}") for k in keys]).orderBy(
-        F.col(f"{_SEGMENT}.{day}").asc_nulls_first()
+        F.col(f"{_SEGMENT}.{day}").asc_nulls_first(), F.col(f"{_SEGMENT}.{price}").asc_nulls_last()
     )
-    days = days.select(
+    segments = rows.select(_SEGMENT).distinct().select(
         _SEGMENT,
-        F.lag("_last_price").over(across).alias("_prev_day_price"),
-        F.lag(F.col(f"{_SEGMENT}.{day}")).over(across).alias("_prev_day"),
+        F.lag(F.col(f"{_SEGMENT}.{price}")).over(across).alias("_prev_segment_price"),
+        F.lag(F.col(f"{_SEGMENT}.{day}")).over(across).alias("_prev_segment_day"),
     )
 
     first = F.col("_position") == 1
-    firsts = detail.join(days, _SEGMENT, "left").select(
+    firsts = detail.join(segments, _SEGMENT, "left").select(
         *columns,
-        F.when(first, F.col("_prev_day_price")).otherwise(F.col("_prev_in_day")).alias("prev_sale_price"),
-        F.when(first, F.col("_prev_day")).otherwise(F.col(day)).alias("prev_collected_on"),
+        F.when(first, F.col("_prev_segment_price")).otherwise(F.col(price)).alias("prev_sale_price"),
+        F.when(first, F.col("_prev_segment_day")).otherwise(F.col(day)).alias("prev_collected_on"),
     )
     repeats = _further_copies(distinct, columns, day, price)
     out = firsts.unionByName(repeats)
@@ -153,37 +147,24 @@ def brand_switches(
 ) -> DataFrame:
     """Rows whose brand differs (NULL-safe) from the station's preceding row.
 
-    Rows need a station id and a date. The previous row is found per (station, day) as
-    in `price_history`: within the day by a window, across days from the last row of the
-    previous day, taken by an aggregate that keeps the day's greatest ordering key.
+    Rows need a station id and a date. A station's rows are ordered by date, then by
+    `ties`. Rows sharing the date and the tie columns up to the brand are consecutive
+    and carry one brand, so only the first row of each such group can change brand, and
+    its predecessor is the previous group: the switches are found by a window over the
+    distinct groups of each station, never over its rows.
     """
-    # A copy of the row before it never changes brand, so copies are dropped first.
-    rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull()).distinct()
-    rows = rows.withColumn(_SEGMENT, F.struct(F.col(key), F.col(day)))
-    within = Window.partitionBy(_SEGMENT).orderBy(*_asc_nulls_last(ties))
-    detail = rows.withColumns(
-        {
-            "_position": F.row_number().over(within),
-            "_prev_in_day": F.lag(brand).over(within),
-        }
-    )
-    # Greatest ordering key of the day, with NULLs sorting last in every tie column.
-    order_key = F.struct(
-        *[part for c in ties for part in (F.col(c).isNull().alias(f"{c}_null"), F.col(c))],
-        F.col(brand).alias("_brand"),
+    ties = list(ties)
+    leading = ties[: ties.index(brand) + 1]
+    rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull())
+    groups = rows.select(key, day, *leading).distinct()
+    order = Window.partitionBy(key).orderBy(F.col(day), *_asc_nulls_last(leading))
+    lagged = groups.withColumns(
+        {"_prev_brand": F.lag(brand).over(order), "_position": F.row_number().over(order)}
     )
-    days = rows.groupBy(_SEGMENT).agg(F.max(order_key).alias("_last"))
-    across = Window.partitionBy(F.col(f"{_SEGMENT}.{key}")).orderBy(F.col(f"{_SEGMENT}.{day}"))
-    days = days.select(_SEGMENT, F.lag(F.col("_last._brand")).over(across).alias("_prev_day_brand"),
-                       F.lag(F.lit(1)).over(across).alias("_has_prev_day"))
-    joined = detail.join(days, _SEGMENT, "left")
-    first = F.col("_position") == 1
-    prev = F.when(first, F.col("_prev_day_brand")).otherwise(F.col("_prev_in_day"))
-    has_prev = F.when(first, F.col("_has_prev_day").isNotNull()).otherwise(F.lit(True))
-    changed = has_prev & ~F.col(brand).eqNullSafe(prev)
-    return joined.where(changed).select(
+    changed = (F.col("_position") > 1) & ~F.col(brand).eqNullSafe(F.col("_prev_brand"))
+    return lagged.where(changed).select(
         F.col(key).alias("station_id"),
         F.col(day).alias("changed_on"),
-        prev.alias("from_brand"),
+        F.col("_prev_brand").alias("from_brand"),
         F.col(brand).alias("to_brand"),
     )
