@@ -323,3 +323,24 @@ def city_price_ranking(typed: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("observations"), exact_mean(_price()).alias("avg_price"))
     order = Window.partitionBy("year", "month", "state", "product").orderBy(F.col("avg_price").desc())
     return agg.withColumn("price_rank", F.dense_rank().over(order))
+
+
+def station_price_volatility(history: DataFrame) -> DataFrame:
+    """How often and how much each station's price moves, per (station, product, month).
+
+    Over history rows with a known price and previous price: `observations` such rows,
+    `changes` those with a different price, `mean_abs_change_pct` and
+    `max_abs_change_pct` the mean and largest absolute percentage move (rows whose
+    previous price is 0 have no percentage and are left out of both).
+    """
+    prev = F.col("prev_sale_price")
+    rows = history.where(F.col("station_id").isNotNull() & _day().isNotNull() & _price().isNotNull() & prev.isNotNull())
+    move = F.abs(F.try_divide(100.0 * (_price() - prev), prev))
+    return rows.groupBy(
+        "station_id", "product", F.year(_day()).alias("year"), F.month(_day()).alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("observations"),
+        F.count_if(_price() != prev).alias("changes"),
+        F.avg(move).alias("mean_abs_change_pct"),
+        F.max(move).alias("max_abs_change_pct"),
+    )

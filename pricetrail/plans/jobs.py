@@ -421,3 +421,7 @@ def weekly_avg_price_by_region(spark: SparkSession, folder: str) -> DataFrame:
 
 def city_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return reports.city_price_ranking(typed_rows(spark, folder))
+
+
+def station_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.station_price_volatility(history_rows(spark, folder))
