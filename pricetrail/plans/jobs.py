@@ -27,6 +27,7 @@ from pricetrail.workspace import run_folder
 
 
 def raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw survey lines: the file they came from and the 16 text columns."""
     return tables.observations(spark, folder)
 
 
@@ -37,6 +38,7 @@ def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed observations (dates and prices parsed), without partition keys."""
     return typed_observations(raw_rows(spark, folder))
 
 
@@ -47,14 +49,17 @@ def file_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def suite(spark: SparkSession, folder: str) -> list[quality.Check]:
+    """The check suite of the tables folder, one spec per distinct check."""
     return quality.load_suite(tables.quality_checks(spark, folder))
 
 
 def history_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Price history over all typed rows, computed without storing it."""
     return series.price_history(to_silver(raw_rows(spark, folder)))
 
 
 def station_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Station table over all typed rows, computed without storing it."""
     return series.station_dimension(to_silver(raw_rows(spark, folder)))
 
 
@@ -105,6 +110,7 @@ def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pending_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries whose file has not landed, with the format of each."""
     return pending(tables.manifest(spark, folder), tables.landed_files(spark, folder))
 
 
@@ -116,6 +122,7 @@ def publish_history_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_stations_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes the station table to the warehouse, replacing it."""
     path = f"{run_folder(spark, 'warehouse')}/stations"
     publish_table(conform(station_rows(spark, folder), STATION_SCHEMA), path)
     return spark.read.schema(STATION_SCHEMA).parquet(path)
@@ -130,6 +137,7 @@ def validate_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file: checks run, passed and failed, and overall success."""
     return quality.summarize(validate_batches(spark, folder))
 
 
@@ -141,6 +149,7 @@ def validation_history(spark: SparkSession, folder: str, store: str | None = Non
 
 
 def set_check_offenders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and set-checked column, each value outside the allowed set."""
     return quality.set_offenders(bronze_rows(spark, folder), suite(spark, folder))
 
 
@@ -154,42 +163,52 @@ def quarantine_bad_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def batch_month_footprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, the months its rows touch (what loading it overwrites)."""
     return diagnostics.batch_month_footprint(to_silver(raw_rows(spark, folder), keep=[SOURCE_FILE]))
 
 
 def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file, how many lines repeat another line exactly."""
     return diagnostics.duplicate_rows_report(raw_rows(spark, folder))
 
 
 def late_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and month, rows dated outside the file's half-year."""
     return diagnostics.late_rows_report(to_silver(raw_rows(spark, folder), keep=[SOURCE_FILE]))
 
 
 def unparseable_values_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per file and typed column, present values that do not parse."""
     return diagnostics.unparseable_values_report(raw_rows(spark, folder))
 
 
 def value_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of one state, product, brand or city differing in case, spacing or accents."""
     return diagnostics.value_variants(raw_rows(spark, folder))
 
 
 def station_id_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids written in more than one way once reduced to digits."""
     return diagnostics.station_id_variants(raw_rows(spark, folder))
 
 
 def same_day_price_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """(station, product, day) combinations with two or more prices."""
     return diagnostics.same_day_price_conflicts(typed_rows(spark, folder))
 
 
 def product_availability_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of a state's stations that sell each product."""
     return diagnostics.product_availability_by_state(raw_rows(spark, folder))
 
 
 def stale_stations(spark: SparkSession, folder: str, max_days: int = 90) -> DataFrame:
+    """Stations unseen for more than `max_days` before the newest survey date."""
     return diagnostics.stale_stations(typed_rows(spark, folder), max_days)
 
 
 def multi_outlet_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids reported at two or more addresses."""
     return diagnostics.multi_outlet_tax_ids(raw_rows(spark, folder))
 
 
@@ -197,50 +216,62 @@ def multi_outlet_tax_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stations_by_brand_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations per year and brand, for the dashboard's brands."""
     return dashboard.stations_by_brand_year(typed_rows(spark, folder))
 
 
 def stations_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations per state in the station table."""
     return dashboard.stations_by_state(station_rows(spark, folder))
 
 
 def stations_by_brand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations per current brand, for the dashboard's brands."""
     return dashboard.stations_by_brand(station_rows(spark, folder))
 
 
 def state_brand_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, stations of each of the three panel brands."""
     return dashboard.state_brand_matrix(station_rows(spark, folder))
 
 
 def weekly_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """National mean sale price per week and product, for the dashboard's products."""
     return dashboard.weekly_avg_price(typed_rows(spark, folder))
 
 
 def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Every product value seen, for the product filter."""
     return dashboard.distinct_values(raw_rows(spark, folder), "product")
 
 
 def distinct_brands(spark: SparkSession, folder: str) -> DataFrame:
+    """Every brand value seen, for the brand filter."""
     return dashboard.distinct_values(raw_rows(spark, folder), "brand")
 
 
 def weekly_avg_price_in_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean price per product within the dashboard's date range."""
     return dashboard.weekly_avg_price_in_range(typed_rows(spark, folder))
 
 
 def latest_weekly_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product, the newest weekly mean price."""
     return dashboard.latest_weekly_price(weekly_avg_price(spark, folder))
 
 
 def latest_brand_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Per brand, the station count of its most recent year."""
     return dashboard.latest_brand_count(stations_by_brand_year(spark, folder))
 
 
 def brand_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each selected brand's share of the selected brands' stations."""
     return dashboard.brand_share(stations_by_brand(spark, folder))
 
 
 def state_brand_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, each panel brand's share of the three-brand total."""
     return dashboard.state_brand_share(state_brand_matrix(spark, folder))
 
 
@@ -248,86 +279,107 @@ def state_brand_share(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weekly_avg_price_by_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price, observations and stations per week, state and product."""
     return reports.weekly_avg_price_by_state(typed_rows(spark, folder))
 
 
 def monthly_price_stats_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, extremes and mean price per month, region and product."""
     return reports.monthly_price_stats_by_region(typed_rows(spark, folder))
 
 
 def price_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations whose price differs from the series' previous one."""
     return reports.price_change_events(history_rows(spark, folder))
 
 
 def collection_gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between consecutive collections, counted in buckets per product."""
     return reports.collection_gap_distribution(history_rows(spark, folder))
 
 
 def brand_switches(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates when stations changed the brand they display."""
     return series.brand_switches(typed_rows(spark, folder))
 
 
 def brand_transition_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """Brand changes counted per year and (from, to) pair."""
     return reports.brand_transition_matrix(brand_switches(spark, folder))
 
 
 def stations_active_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct stations and observations per month and state."""
     return reports.stations_active_by_month(typed_rows(spark, folder))
 
 
 def station_entries_exits(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations first and last surveyed in each half-year."""
     return reports.station_entries_exits(typed_rows(spark, folder))
 
 
 def latest_price_per_station_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's latest price per product."""
     return reports.latest_price_per_station_product(typed_rows(spark, folder))
 
 
 def weekly_retail_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean gap between sale and purchase price per week and product."""
     return reports.weekly_retail_margin(typed_rows(spark, folder))
 
 
 def weekly_price_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, extremes, mean, deviation and median price per week and product."""
     return reports.weekly_price_dispersion(typed_rows(spark, folder))
 
 
 def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Observations far from the median of their week, state and product."""
     return reports.price_outliers(typed_rows(spark, folder))
 
 
 def ethanol_gasoline_parity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week and state, the ethanol-to-gasoline price ratio."""
     return reports.ethanol_gasoline_parity(typed_rows(spark, folder))
 
 
 def state_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """States ranked by mean price per month and product."""
     return reports.state_price_ranking(typed_rows(spark, folder))
 
 
 def cheapest_stations_latest_week(spark: SparkSession, folder: str) -> DataFrame:
+    """The three cheapest stations per state and product in the newest week."""
     return reports.cheapest_stations_latest_week(typed_rows(spark, folder))
 
 
 def weekly_price_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean price per product as an index of its first week."""
     return reports.weekly_price_index(typed_rows(spark, folder))
 
 
 def yoy_price_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean price per product against the same month a year earlier."""
     return reports.yoy_price_change(typed_rows(spark, folder))
 
 
 def brand_price_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly brand prices against unbranded stations of the same state."""
     return reports.brand_price_premium(typed_rows(spark, folder))
 
 
 def station_premium_vs_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's monthly price relative to its state's mean."""
     return reports.station_premium_vs_state(typed_rows(spark, folder))
 
 
 def rolling_4_week_avg_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price per product over each week and the three before it."""
     return reports.rolling_4_week_avg_price(typed_rows(spark, folder))
 
 
 def state_price_spread_weekly(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of state mean prices per week and product."""
     return reports.state_price_spread_weekly(typed_rows(spark, folder))
 
 
@@ -335,30 +387,37 @@ def state_price_spread_weekly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_stations_by_brand_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct stations per year and brand."""
     return estimates.approx_stations_by_brand_year(typed_rows(spark, folder))
 
 
 def approx_distinct_stations_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimate of distinct stations per month and state."""
     return estimates.approx_distinct_stations_by_state_month(typed_rows(spark, folder))
 
 
 def approx_weekly_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch estimates of the 10th, 50th and 90th price percentiles per week."""
     return estimates.approx_weekly_price_quantiles(typed_rows(spark, folder))
 
 
 def audit_sample(spark: SparkSession, folder: str, k: int = 20, seed: int = 7) -> DataFrame:
+    """A seeded random sample of up to `k` raw rows per state and product."""
     return estimates.audit_sample(raw_rows(spark, folder), k, seed)
 
 
 def outlet_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Tax ids grouped into outlets through shared addresses, transitively."""
     return graph.outlet_clusters(raw_rows(spark, folder))
 
 
 def station_price_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations tiered as discount, average or premium per product."""
     return models.station_price_clusters(typed_rows(spark, folder))
 
 
 def weekly_price_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast of the national weekly mean price per product."""
     return models.weekly_price_forecast(typed_rows(spark, folder))
 
 
@@ -370,6 +429,7 @@ def price_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def purchase_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimates of missing purchase prices from similar observations."""
     return models.purchase_price_imputation(typed_rows(spark, folder))
 
 
@@ -412,16 +472,20 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of observations with a price change per month, state and product."""
     return reports.price_change_frequency(history_rows(spark, folder))
 
 
 def weekly_avg_price_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean price per region and product."""
     return reports.weekly_avg_price_by_region(typed_rows(spark, folder))
 
 
 def city_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities ranked by mean price per month, state and product."""
     return reports.city_price_ranking(typed_rows(spark, folder))
 
 
 def station_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and how much each station's price moves per month."""
     return reports.station_price_volatility(history_rows(spark, folder))
