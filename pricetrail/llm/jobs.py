@@ -2,15 +2,36 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.llm.near_duplicates import near_duplicates
+from pricetrail.llm.secrets import secret_report
+from pricetrail.llm.token_files import store_tokens
+
+END_ID = 1
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_path(name: str) -> str:
+    """A file of the folder that TOKENIZER_DIR names; it must exist on every executor."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies and whether it is the one to keep."""
     return near_duplicates(table(spark, folder, "documents"))
+
+
+def document_token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Token ids of all documents, written to bit-packed files and read back."""
+    return store_tokens(table(spark, folder, "documents"), tokenizer_path("word_bpe_49k.json"), END_ID)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in every document, by position."""
+    return secret_report(table(spark, folder, "documents"))
