@@ -29,11 +29,11 @@ from pricetrail.workspace import python_workers_import_package, shared_root
 
 SHINGLE_WORDS = 5
 PERCENT = 75
-BANDS, BAND_ROWS = 32, 4
+BANDS, BAND_ROWS = 28, 4
 HASHES = BANDS * BAND_ROWS
-BATCH = 32
+BATCH = 28
 MISS = 1e-5
-BLOCK_ROWS = 1_000
+BLOCK_ROWS = 500
 
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 FACTORS, SHIFTS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), _SEEDS[HASHES:].astype(np.uint32)
@@ -100,6 +100,7 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id"),
+                    "content": batch.column("content"),
                     "n_shingles": pa.array(sizes, pa.int64()),
                     "node": pa.array([fingerprint(s) if len(s) else None for s in sets], pa.binary()),
                     "signature": pa.array(short, pa.binary()),
@@ -138,20 +139,23 @@ def _attach(pairs: DataFrame, table: DataFrame, value: str) -> DataFrame:
     return pairs
 
 
+def alike(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
+    """Whether two sets of distinct hashes reach the Jaccard threshold."""
+    if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
+        return False
+    both = np.sort(np.concatenate([x, y]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(x) + len(y) - shared)
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i, (a, b) in enumerate(zip(batch.column("shingles_u"), batch.column("shingles_v"), strict=True)):
-                x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-                if 100 * min(len(x), len(y)) < percent * max(len(x), len(y)):
-                    continue
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep[i] = 100 * shared >= percent * (len(x) + len(y) - shared)
-            yield batch.select(["u", "v"]).filter(pa.array(keep))
+            pairs = zip(batch.column("shingles_u"), batch.column("shingles_v"), strict=True)
+            keep = [alike(np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64), percent) for a, b in pairs]
+            yield batch.select(["u", "v"]).filter(pa.array(keep, pa.bool_()))
 
     return _attach(pairs, sets, "shingles").select("u", "v", "shingles_u", "shingles_v").mapInArrow(run, "u binary, v binary")
 
@@ -167,23 +171,37 @@ def _plausible(pairs: DataFrame, sketches: DataFrame, percent: int, miss: float)
 
 
 def _compare_blocks(percent: int, miss: float):
+    """Links between different components within a block of one band bucket.
+
+    A pair sharing several bands is only compared in the first of them, and one link
+    between two components is enough.
+    """
+
     def work(group: pa.Table) -> pa.Table | None:
-        low, high, block = group["_low"][0].as_py(), group["_high"][0].as_py(), group["_block"].to_numpy()
         group = group.combine_chunks()
         labels, part = np.unique(np.array(group["part"].to_pylist(), dtype=object), return_inverse=True)
         if len(labels) < 2:
             return None
-        largest = np.bincount(part).argmax()
-        matrix, u, v = _matrix(group["signature"]), [], []
-        # Two members of the largest component are connected already.
+        bucket, apart = group["bucket"][0].as_py(), group["_low"][0] != group["_high"][0]
+        block, matrix = group["_block"].to_numpy(), _matrix(group["signature"])
+        bands = group["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in group["shingles"]]
+        largest, rows, links = np.bincount(part).argmax(), np.arange(len(part)), []
+        joined = part.copy()
         for i in np.flatnonzero(part != largest):
-            others = part != part[i]
-            if low != high:
+            # Two members of the largest component are connected already.
+            others = (joined != joined[i]) & ((part == largest) | (rows > i))
+            if apart:
                 others &= block != block[i]
-            others = np.flatnonzero(others & ((part == largest) | (np.arange(len(part)) > i)))
-            found = others[similar_signatures(np.broadcast_to(matrix[i], (len(others), HASHES)), matrix[others], percent, miss)]
-            u += [i] * len(found)
-            v += found.tolist()
+            others = np.flatnonzero(others)
+            same = bands[others] == bands[i]
+            others = others[bands[i][same.argmax(axis=1)] == bucket]
+            near = similar_signatures(np.broadcast_to(matrix[i], (len(others), HASHES)), matrix[others], percent, miss)
+            for j in others[near].tolist():
+                if joined[i] != joined[j] and alike(sets[i], sets[j], percent):
+                    joined[joined == joined[j]] = joined[i]
+                    links.append((i, j))
+        u, v = [i for i, _ in links], [j for _, j in links]
         return pa.table({"u": group["node"].take(pa.array(u, pa.int64())), "v": group["node"].take(pa.array(v, pa.int64()))})
 
     return work
@@ -193,22 +211,21 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def near_duplicates(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
-    """Per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept, text_key.
+def _content():
+    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
 
-    Texts are linked when their sets of 5-word shingles have a Jaccard similarity of at
-    least `percent` / 100; component_id is the smallest doc_id reachable over links. A null
-    text, or one without words, has no shingles and is its own component. Repeated rows give
-    repeated results. A null doc_id never names a component unless all members have none.
-    Rows with one doc_id and different texts are separate documents; `text_key`, the
-    fingerprint of the shingle set, tells them apart. Other columns are ignored.
+
+def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
+    """Per row of `docs`: doc_id, content (SHA-256 of the text), n_shingles, and part.
+
+    `part` is equal for texts connected by links, and null for texts without words.
     """
     spark = docs.sparkSession
     shared_root(spark)
     python_workers_import_package(spark)
     source = docs.select("doc_id", "text")
-    profiles = source.mapInArrow(
-        _profiles, "doc_id long, n_shingles long, node binary, signature binary, bands array<long>"
+    profiles = source.withColumn("content", _content()).mapInArrow(
+        _profiles, "doc_id long, content binary, n_shingles long, node binary, signature binary, bands array<long>"
     ).checkpoint()
     nodes = profiles.where("node is not null").dropDuplicates(["node"])
     members = nodes.select("node", F.explode("bands").alias("bucket"))
@@ -228,27 +245,44 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT, miss: float = MISS)
     labelled = shared.select("node", "bucket").join(parts, "node", "left")
     labelled = labelled.select("bucket", "node", F.coalesce("component", "node").alias("part"))
     several = labelled.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("bucket")
-    open_rows = labelled.join(several, "bucket").join(sketches, "node")
+    open_rows = labelled.join(several, "bucket").join(nodes.select("node", "signature", "bands"), "node").join(sets, "node")
     blocks = in_blocks(open_rows, ["bucket"], "node", BLOCK_ROWS)
-    rest = map_groups(blocks, ["bucket", "_low", "_high"], _compare_blocks(percent, miss), "u binary, v binary")
-    rest = _confirmed(_ordered(rest), sets, percent)
-
+    rest = map_groups(blocks, ["bucket", "_low", "_high"], _compare_blocks(percent, miss), "u binary, v binary").checkpoint()
     # Links between whole components join them; the first links stay as they are.
-    final = components(parts.select(F.col("node").alias("u"), F.col("component").alias("v")).union(rest))
-    labelled = (
-        profiles.select("doc_id", "n_shingles", "node")
-        .join(final, "node", "left")
-        .withColumn("part", F.coalesce("component", "node"))
-    )
-    smallest = labelled.where("part is not null").groupBy("part").agg(F.min("doc_id").alias("component_id"))
-    return (
-        labelled.drop("component", "component_id")
-        .join(smallest, "part", "left")
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.coalesce("component_id", "doc_id").alias("component_id"),
-            F.coalesce(F.col("component_id") == F.col("doc_id"), F.col("component_id").isNull()).alias("kept"),
-            F.col("node").alias("text_key"),
-        )
+    final = parts if rest.isEmpty() else components(parts.select(F.col("node").alias("u"), F.col("component").alias("v")).union(rest))
+
+    labelled = profiles.select("doc_id", "content", "n_shingles", "node").join(final, "node", "left")
+    return labelled.select("doc_id", "content", "n_shingles", F.coalesce("component", "node").alias("part"))
+
+
+def near_duplicates(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
+    """Per row of `docs` (doc_id, text): doc_id, n_shingles, component_id, kept.
+
+    Texts are linked when their sets of 5-word shingles have a Jaccard similarity of at
+    least `percent` / 100; component_id is the smallest doc_id reachable over links. A null
+    text, or one without words, has no shingles and is its own component. Repeated rows give
+    repeated results. A null doc_id never names a component unless all members have none.
+    Rows with one doc_id and different texts are separate documents. Other columns are ignored.
+    """
+    rows = grouped(docs, percent, miss)
+    smallest = rows.where("part is not null").groupBy(F.col("part").alias("_part")).agg(F.min("doc_id").alias("_least"))
+    component = F.coalesce("_least", "doc_id")
+    return rows.join(smallest, F.col("part") == F.col("_part"), "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
     )
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of `docs` for each group of near copies, with all its columns.
+
+    It is the row with the group's smallest doc_id, and of several such rows the one with the
+    smallest text hash. Texts without words are copies of nothing and stay. Rows that repeat
+    another in id and text are dropped.
+    """
+    rows = grouped(docs)
+    alone = rows.where("part is null").select("doc_id", "content").distinct()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "content")).alias("first")
+    chosen = rows.where("part is not null").groupBy("part").agg(first).select("first.doc_id", "first.content").union(alone)
+    chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_content() == F.col("_content"))
+    return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])

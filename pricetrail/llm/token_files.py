@@ -33,16 +33,24 @@ TRAILER = struct.Struct("<QQQQ8s")
 MAGIC = b"IDBITS01"
 NULL_ID = -(2**63)
 FILE_BYTES, LEAST_BYTES = 256 << 20, 8 << 20
-CACHE_WORDS = 400_000
+CACHE_WORDS = 1_000_000
+LINE_WORDS = 64
+PUNCTUATION = ".,;:!?%$&*#|"
 READ_IDS = 1 << 20
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     parts = np.ascontiguousarray(ids, dtype="<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return parts[:, : bits // 8].tobytes()
     return np.packbits(np.unpackbits(parts, axis=1, bitorder="little")[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
+    if bits % 8 == 0:
+        parts = np.zeros((count, 4), dtype=np.uint8)
+        parts[:, : bits // 8] = np.frombuffer(data, np.uint8).reshape(count, bits // 8)
+        return parts.view("<u4").ravel()
     flags = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
     whole = np.zeros((count, 32), dtype=np.uint8)
     whole[:, :bits] = flags
@@ -119,26 +127,65 @@ class TokenFile:
 class WordEncoder:
     """Encodes whole texts word by word, remembering the ids of words it has seen.
 
-    Valid for tokenizers that never join text across a space or a line feed, as those that
-    split off white space before merging.
+    Valid for tokenizers that split off white space and separate letters from punctuation
+    before merging, and that mark the last token of each such piece with `</w>`.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known = Tokenizer.from_file(path), {"": b""}
-        self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
+        self.tokenizer, self.known, self.pieces = Tokenizer.from_file(path), {"": b""}, {"": b""}
+        size = self.tokenizer.get_vocab_size()
+        self.bits = max(1, (size - 1).bit_length())
+        self.last = np.array([(self.tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
         split = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words}.difference(self.known))
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known = {"": b""}
-            new = list({w for words in split for w in words if w})
-        for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(encoded.ids, dtype="<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, words)), dtype="<u4") for words in split]
+        words = set().union(*split)
+        if len(self.known) > CACHE_WORDS:
+            self.known, self.pieces = {"": b""}, {"": b""}
+        self._learn(words.difference(self.known))
+        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), dtype="<u4") for w in split]
+
+    def _learn(self, words: set[str]) -> None:
+        cut, letters, others = {}, set(), set()
+        for word in words:
+            stem = word.rstrip(PUNCTUATION)
+            if stem.isascii():
+                plain = stem.isalpha()
+            else:
+                plain = stem.isalpha() and stem.lower().isalpha()
+            if plain:
+                tail = word[len(stem) :]
+                stem = stem.lower() if stem.isascii() else stem
+                letters.add(stem)
+                others.add(tail)
+                cut[word] = stem, tail
+            else:
+                others.add(word)
+                cut[word] = word, ""
+        self._encode_letters(list(letters.difference(self.pieces)))
+        self._encode_each(list(others.difference(self.pieces)))
+        for word, (stem, tail) in cut.items():
+            self.known[word] = self.pieces[stem] + self.pieces[tail]
+
+    def _encode_letters(self, words: list[str]) -> None:
+        """Many words per call; each is one piece, so its ids end with a marked token."""
+        lines = [words[i : i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, result in zip(lines, encoded, strict=True):
+            ids = np.array(result.ids, dtype="<u4")
+            ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
+            if len(ends) != len(line):
+                self._encode_each(line)
+                continue
+            data = ids.tobytes()
+            self.pieces.update(zip(line, map(data.__getitem__, map(slice, [0, *ends[:-1]], ends)), strict=True))
+
+    def _encode_each(self, words: list[str]) -> None:
+        for word, encoded in zip(words, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self.pieces[word] = np.array(encoded.ids, dtype="<u4").tobytes()
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

@@ -86,10 +86,26 @@ class Words:
         self.starts = np.flatnonzero(inside & (~before | edge[:-1]))
         self.ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
         self.offsets = np.searchsorted(self.starts, at)
-        up, down = _power_tables(size + 1)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum(LOWER[self.data] * up[:size], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * down[self.starts] + np.uint64(WORD))
+        up, self._down = _power_tables(size + 1)
+        self._sums = np.zeros(size + 1, dtype=np.uint64)
+        np.cumsum(LOWER[self.data] * up[:size], out=self._sums[1:])
+        self.hashes = self.parts(self.starts, self.ends)
+
+    def parts(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Hashes of byte ranges; equal bytes (A-Z as a-z) give equal hashes at any place."""
+        return mix((self._sums[ends] - self._sums[starts]) * self._down[starts] + np.uint64(WORD))
+
+    def text_of_word(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.offsets) - 1), np.diff(self.offsets))
+
+    def bare(self) -> np.ndarray:
+        """Hashes of the words without up to three ASCII marks at their end."""
+        ends = self.ends.copy()
+        for _ in range(3 if len(ends) else 0):
+            last = self.data[ends - 1]
+            part = ((last | 32) >= 97) & ((last | 32) <= 122) | (last >= 128) | ((last >= 48) & (last <= 57))
+            ends = np.where(part | (ends - self.starts <= 1), ends, ends - 1)
+        return self.parts(self.starts, ends)
 
     def shingles(self, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of the runs of k words, and their offsets by text, repeats included.
