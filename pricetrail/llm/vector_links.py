@@ -107,40 +107,40 @@ def _compare(cosine: float):
             return None
         direction, block = group["direction"][0].as_py(), group["_block"].to_numpy()
         x, node = _unit(group["vector"].to_pylist()), group["node"].to_pylist()
-        close = np.triu(x @ x.T >= cosine, 1)
+        close = x @ x.T >= cosine
+        np.fill_diagonal(close, False)
         if group["_low"][0] != group["_high"][0]:
             close &= block[:, None] != block
-        u, v = np.nonzero(close)
-        if not len(u):
+        some = np.flatnonzero(close.any(axis=1))
+        if not len(some):
             return None
-        copies, lists = group["copies"].to_numpy(), [d.values.to_numpy() for d in group["directions"]]
-        links = np.zeros(len(node), dtype=np.int64)
-        for i, j in zip(u.tolist(), v.tolist(), strict=True):
-            # A pair that shares several directions counts in the first of them.
-            if lists[i][np.isin(lists[i], lists[j], assume_unique=True)][0] == direction:
-                links[i] += copies[j]
-                links[j] += copies[i]
-        pairs = [(node[i], 0, node[j]) for i, j in _tree(u, v, len(node))]
-        counted = [(node[i], int(links[i]), node[i]) for i in np.flatnonzero(links)]
-        columns = list(zip(*[*pairs, *counted], strict=True))
-        return pa.table({"node": pa.array(columns[0], pa.binary()), "links": pa.array(columns[1], pa.int64()), "other": pa.array(columns[2], pa.binary())})
+        close, node, copies = close[np.ix_(some, some)], [node[i] for i in some], group["copies"].to_numpy()[some]
+        # A pair that shares several directions counts in the first of them.
+        counted = close & ~_share_earlier([group["directions"][i].values.to_numpy() for i in some.tolist()], direction)
+        relative = np.arange(len(some))
+        while True:
+            least = np.minimum(relative, np.where(close, relative, len(some)).min(axis=1))
+            if (least == relative).all():
+                break
+            relative = least
+        links, others = counted @ copies, [node[i] for i in relative]
+        return pa.table({"node": pa.array(node, pa.binary()), "links": pa.array(links, pa.int64()), "other": pa.array(others, pa.binary())})
 
     return work
 
 
-def _tree(u: np.ndarray, v: np.ndarray, n: int) -> list[tuple[int, int]]:
-    """As few of the links as connect what they all connect."""
-    root, out = list(range(n)), []
-
-    def find(i: int) -> int:
-        while root[i] != i:
-            root[i] = i = root[root[i]]
-        return i
-
-    for i, j in zip(u.tolist(), v.tolist(), strict=True):
-        if (a := find(i)) != (b := find(j)):
-            root[a] = b
-            out.append((i, j))
+def _share_earlier(lists: list[np.ndarray], direction: int, width: int = 1_024) -> np.ndarray:
+    """Whether each two of the lists share a direction before the given one."""
+    rows = np.repeat(np.arange(len(lists)), [len(x) for x in lists])
+    every = np.concatenate(lists)
+    rows, every = rows[every < direction], every[every < direction]
+    numbers, columns = np.unique(every, return_inverse=True)
+    out = np.zeros((len(lists), len(lists)), dtype=bool)
+    for at in range(0, len(numbers), width):
+        use = (columns >= at) & (columns < at + width)
+        has = np.zeros((len(lists), width), dtype=np.float32)
+        has[rows[use], columns[use] - at] = 1
+        out |= has @ has.T > 0
     return out
 
 
