@@ -116,23 +116,33 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, trusted: int, rounds:
     return fault
 
 
-def train_scorer(rows: np.ndarray, features: np.ndarray, target: np.ndarray, rounds: int = 400) -> Scorer:
+def _parts(packed: list[bytes], docs: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(document number, feature) pairs of a few documents at a time, to bound memory."""
+    for at in range(0, len(packed), docs):
+        some = packed[at : at + docs]
+        yield np.repeat(np.arange(at, at + len(some), dtype=np.int32), [len(x) // 4 for x in some]), np.frombuffer(b"".join(some), "<i4")
+
+
+def train_scorer(packed: list[bytes], target: np.ndarray, rounds: int = 400) -> Scorer:
     """Logistic regression on the features that tell the classes apart.
 
-    `rows` and `features` list distinct (document, feature) pairs; `target` has a probability
-    per document. Features whose rates differ by fewer than five standard errors get no weight,
-    so the many neutral words of a long text do not add up.
+    `packed` has the distinct features of each document as 32-bit integers, `target` its
+    probability of a fault. Features whose rates differ by fewer than five standard errors get
+    no weight, so the many neutral words of a long text do not add up.
     """
     size, n = 1 << FEATURE_BITS, len(target)
-    total = np.bincount(features, minlength=size)
-    with_fault = np.bincount(features, weights=target[rows], minlength=size)
+    total, with_fault = np.zeros(size), np.zeros(size)
+    for rows, features in _parts(packed):
+        total += np.bincount(features, minlength=size)
+        with_fault += np.bincount(features, weights=target[rows], minlength=size)
     base = min(max(target.mean() if n else 0.0, 1e-4), 1 - 1e-4)
     z = (with_fault - total * base) / np.sqrt(np.maximum(total, 1) * base * (1 - base))
     kept = np.flatnonzero((np.abs(z) > 5) & (total >= 3))
-    place = np.full(size, -1)
+    place = np.full(size, -1, dtype=np.int32)
     place[kept] = np.arange(len(kept))
-    use = place[features] >= 0
-    rows, columns = rows[use], place[features[use]]
+    used = [(rows[use], place[features[use]]) for rows, features in _parts(packed) for use in [place[features] >= 0]]
+    rows, columns = (np.concatenate([np.zeros(0, np.int32), *x]) for x in (zip(*used, strict=True) if used else ((), ())))
+    del used
     norm = np.sqrt(np.maximum(np.bincount(columns, minlength=len(kept)), 1))
     weights, bias = np.zeros(len(kept)), float(np.log(base / (1 - base)))
     momentum, square = np.zeros(len(kept) + 1), np.zeros(len(kept) + 1)
@@ -209,9 +219,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) ->
 
     schema = ", ".join(f"{v} byte" for v in _text_vote_order([*JUNK_VOTES, *ABUSE_VOTES])) + ", junk_person byte, abuse_person byte, features binary"
     rows = training.select("text", "junk_person", "abuse_person").mapInArrow(run, schema).toArrow()
-    packed = rows.column("features").to_pylist()
-    features = np.frombuffer(b"".join(packed), "<i4").astype(np.int64)
-    documents = np.repeat(np.arange(len(packed)), [len(x) // 4 for x in packed])
+    packed, rows = rows.column("features").to_pylist(), rows.drop_columns("features")
     scorers = {}
     for fault, names in columns.items():
         patterns = counted.groupby(names, as_index=False)["count"].sum()
@@ -219,7 +227,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) ->
         posterior = label_model(patterns[names].to_numpy(), patterns["count"].to_numpy(dtype=float), trusted)
         known = dict(zip(map(tuple, patterns[names].to_numpy().tolist()), posterior.tolist(), strict=True))
         own = zip(*(rows.column(c).to_pylist() for c in names), strict=True)
-        scorers[fault] = train_scorer(documents, features, np.array([known[v] for v in own]))
+        scorers[fault] = train_scorer(packed, np.array([known[v] for v in own]))
     return scorers
 
 
