@@ -33,7 +33,7 @@ BANDS, BAND_ROWS = 28, 4
 HASHES = BANDS * BAND_ROWS
 BATCH = 28
 MISS = 1e-5
-BLOCK_ROWS = 500
+BLOCK_ROWS = 2_000
 
 _SEEDS = mix(np.arange(1, 2 * HASHES + 1, dtype=np.uint64))
 FACTORS, SHIFTS = (_SEEDS[:HASHES] >> np.uint64(32)).astype(np.uint32) | np.uint32(1), _SEEDS[HASHES:].astype(np.uint32)
@@ -245,8 +245,9 @@ def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> Data
     labelled = shared.select("node", "bucket").join(parts, "node", "left")
     labelled = labelled.select("bucket", "node", F.coalesce("component", "node").alias("part"))
     several = labelled.groupBy("bucket").agg(F.min("part").alias("a"), F.max("part").alias("b")).where("a != b").select("bucket")
-    open_rows = labelled.join(several, "bucket").join(nodes.select("node", "signature", "bands"), "node").join(sets, "node")
-    blocks = in_blocks(open_rows, ["bucket"], "node", BLOCK_ROWS)
+    # Signatures and sets are many times larger than the rest, so they join last.
+    blocks = in_blocks(labelled.join(several, "bucket"), ["bucket"], "node", BLOCK_ROWS)
+    blocks = blocks.join(nodes.select("node", "signature", "bands").join(sets, "node"), "node")
     rest = map_groups(blocks, ["bucket", "_low", "_high"], _compare_blocks(percent, miss), "u binary, v binary").checkpoint()
     # Links between whole components join them; the first links stay as they are.
     final = parts if rest.isEmpty() else components(parts.select(F.col("node").alias("u"), F.col("component").alias("v")).union(rest))
