@@ -128,8 +128,8 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = SHA
     )
 
 
-def content_address():
-    return F.unhex(F.sha2("text", 256))
+def content_address(text="text"):
+    return F.unhex(F.sha2(text, 256))
 
 
 def contamination_report(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -144,4 +144,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, share: float = S
 def clean_documents(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
     """The rows of `docs` that hold no benchmark item, with all their columns."""
     hits = contaminated_texts(docs, benchmark, share).select(F.col("content").alias("_content")).distinct()
-    return docs.join(hits, content_address() == F.col("_content"), "left_anti")
+    return docs.join(hits, content_address(docs["text"]) == hits["_content"], "left_anti")

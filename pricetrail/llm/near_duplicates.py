@@ -211,8 +211,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
     return pairs.select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
 
 
-def _content():
-    return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
+def _content(text):
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
@@ -224,7 +224,7 @@ def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> Data
     shared_root(spark)
     python_workers_import_package(spark)
     source = docs.select("doc_id", "text")
-    profiles = source.withColumn("content", _content()).mapInArrow(
+    profiles = source.withColumn("content", _content("text")).mapInArrow(
         _profiles, "doc_id long, content binary, n_shingles long, node binary, signature binary, bands array<long>"
     ).checkpoint()
     nodes = profiles.where("node is not null").dropDuplicates(["node"])
@@ -285,5 +285,5 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "content")).alias("first")
     chosen = rows.where("part is not null").groupBy("part").agg(first).select("first.doc_id", "first.content").union(alone)
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("content").alias("_content"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (_content() == F.col("_content"))
+    same = docs["doc_id"].eqNullSafe(chosen["_id"]) & (_content(docs["text"]) == chosen["_content"])
     return docs.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "text"])
