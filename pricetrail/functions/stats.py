@@ -11,18 +11,33 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Room for prices with up to six decimals and totals far beyond any survey.
+# Fits a machine word, which keeps sums fast; other values are averaged as doubles.
 PRICE_DECIMAL = "decimal(18,6)"
+# Room for any plausible number, where sums are combined later.
+WIDE_DECIMAL = "decimal(28,9)"
 
 
 def exact_sum(value: Column) -> Column:
     """Exact sum of a price column, as a decimal."""
-    return F.sum(value.cast(PRICE_DECIMAL))
+    return F.sum(value.try_cast(WIDE_DECIMAL))
+
+
+def exact_difference(a: Column, b: Column) -> Column:
+    """a - b without the rounding noise of doubles, where both are short decimals."""
+    short = a.try_cast(PRICE_DECIMAL) - b.try_cast(PRICE_DECIMAL)
+    return F.coalesce(short.cast("double"), a - b)
 
 
 def exact_mean(value: Column) -> Column:
-    """Mean of the non-NULL values, from their exact sum; NULL when there are none."""
-    return F.try_divide(exact_sum(value).cast("double"), F.count(value))
+    """Mean of the non-NULL values; NULL when there are none.
+
+    It comes from their exact sum if all of them are short decimals, and is the plain mean
+    of the doubles otherwise.
+    """
+    short = value.try_cast(PRICE_DECIMAL)
+    unchanged = F.bool_and(value.isNull() | F.coalesce(short.cast("double") == value, F.lit(False)))
+    exact = F.try_divide(F.sum(short).cast("double"), F.count(value))
+    return F.when(unchanged, exact).otherwise(F.avg(value.cast("double")))
 
 
 def ratio_of_sums(total: Column, count: Column) -> Column:

@@ -50,12 +50,17 @@ def approx_weekly_price_quantiles(
 def audit_sample(raw: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     """Up to `k` rows per (state, product) stratum, drawn uniformly without replacement.
 
-    Every row gets a seeded uniform random key and the `k` smallest keys of each stratum
-    are kept; Spark applies the per-stratum limit before the shuffle, so no stratum is
+    Every row gets a key from a hash of the seed, its content and its copy number, and the `k`
+    smallest keys of each stratum are kept, so a seed gives the same rows however the input is
+    partitioned. Spark applies the per-stratum limit before the shuffle, so no stratum is
     gathered whole into one task.
     """
     rows = raw.where(F.col("state").isin(*STATES) & F.col("product").isin(*PRODUCTS))
-    keyed = rows.withColumn("_draw", F.rand(seed))
+    # Repeated rows are separate candidates, told apart by their number.
+    counted = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    copies = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    content = [F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns]
+    keyed = copies.withColumn("_draw", F.xxhash64(F.lit(seed), "_copy", *content))
     order = Window.partitionBy("state", "product").orderBy("_draw")
     picked = keyed.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= k)
-    return picked.drop("_draw", "_pick")
+    return picked.select(*rows.columns)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.calendar import half_year, week_start
-from pricetrail.functions.stats import PRICE_DECIMAL, exact_mean, exact_sum, ratio_of_sums
+from pricetrail.functions.stats import exact_difference, exact_mean, exact_sum, ratio_of_sums
 from pricetrail.profile import ETHANOL, ETHANOL_PARITY, GASOLINE, PRODUCTS, STATES, UNBRANDED
 from pricetrail.workspace import join_groups
 
@@ -132,7 +132,7 @@ def weekly_retail_margin(typed: DataFrame) -> DataFrame:
     margin = _price() - purchase
     return rows.groupBy(week_start(_day()).alias("week"), "product").agg(
         F.count(F.lit(1)).alias("n"),
-        exact_mean(_price().cast(PRICE_DECIMAL) - purchase.cast(PRICE_DECIMAL)).alias("avg_margin"),
+        exact_mean(exact_difference(_price(), purchase)).alias("avg_margin"),
         F.avg(F.when(_price() != 0, 100.0 * margin / _price())).alias("avg_margin_pct"),
     )
 
