@@ -10,6 +10,7 @@ import json
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.operators import quality
 from pricetrail.profile import SOURCE_HEADER
@@ -99,6 +100,21 @@ def test_archives_read_only_their_first_member(spark, tmp_path):
     assert read_zip_files(spark, str(tmp_path)).count() == 2
 
 
+def test_every_archive_has_its_own_task_and_any_width(spark, tmp_path):
+    extra = [f"Extra {i}" for i in range(30)]
+    wide = line(extra + HEADER) + "\n" + line(["x"] * 30 + ROW) + "\n"
+    (tmp_path / "sh_2022_02.000.zip").write_bytes(_archive({"largo.csv": wide}))
+    for i in range(11):
+        survey = line(HEADER) + "\n" + "\n".join([line(ROW)] * 50)
+        (tmp_path / f"sh_2022_01.{i:03d}.zip").write_bytes(_archive({"precos.csv": survey}))
+    rows = read_zip_files(spark, str(tmp_path), block_bytes=1000)
+    assert rows.select(F.spark_partition_id().alias("task")).distinct().count() == 12
+    assert {(r.batch, r.region, r.sale_price, r.brand, r["count"]) for r in rows.groupBy("batch", "region", "sale_price", "brand").count().collect()} == {
+        ("sh_2022_01", "SE", "5,10", "RAIZEN", 550),
+        ("sh_2022_02", "SE", "5,10", "RAIZEN", 1),
+    }
+
+
 def test_manifest_and_pending_sources(spark, tmp_path):
     manifest = {
         "2022_02": {"path": "https://example.org/ps-2022-02.CSV", "name": "sh_2022_02.csv"},
