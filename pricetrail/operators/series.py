@@ -150,18 +150,30 @@ def brand_switches(
     Rows need a station id and a date. A station's rows are ordered by date, then by
     `ties`. Rows sharing the date and the tie columns up to the brand are consecutive
     and carry one brand, so only the first row of each such group can change brand, and
-    its predecessor is the previous group: the switches are found by a window over the
-    distinct groups of each station, never over its rows.
+    its predecessor is the previous group. Groups are ordered within a station's day; the
+    first group of a day follows the last one of the station's previous day, found in a
+    table of one row per station and day. So a tax id with many outlets stays split by day.
     """
     ties = list(ties)
     leading = ties[: ties.index(brand) + 1]
     rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull())
     groups = rows.select(key, day, *leading).distinct()
-    order = Window.partitionBy(key).orderBy(F.col(day), *_asc_nulls_last(leading))
-    lagged = groups.withColumns(
-        {"_prev_brand": F.lag(brand).over(order), "_position": F.row_number().over(order)}
+    within = Window.partitionBy(key, day).orderBy(*_asc_nulls_last(leading))
+    lagged = groups.withColumns({"_prev_brand": F.lag(brand).over(within), "_position": F.row_number().over(within)})
+
+    # The largest struct is the last group of the day: NULLs sort last.
+    place = F.struct(*[x for c in leading for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    last = groups.groupBy(key, day).agg(F.max(place)[brand].alias("_last_brand"))
+    across = Window.partitionBy(key).orderBy(day)
+    days = last.select(
+        key, day, F.lag("_last_brand").over(across).alias("_day_before"), F.row_number().over(across).alias("_day_number")
     )
-    changed = (F.col("_position") > 1) & ~F.col(brand).eqNullSafe(F.col("_prev_brand"))
+
+    first = F.col("_position") == 1
+    lagged = lagged.join(days, [key, day]).withColumn(
+        "_prev_brand", F.when(first, F.col("_day_before")).otherwise(F.col("_prev_brand"))
+    )
+    changed = (~first | (F.col("_day_number") > 1)) & ~F.col(brand).eqNullSafe(F.col("_prev_brand"))
     return lagged.where(changed).select(
         F.col(key).alias("station_id"),
         F.col(day).alias("changed_on"),

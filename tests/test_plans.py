@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pricetrail.operators import dashboard, quality, series
 from pricetrail.operators.silver import silver_schema, to_silver
 from pricetrail.plans import jobs
@@ -30,6 +32,13 @@ def test_history_window_is_partitioned_by_series_and_day(spark, sf001):
     assert "hashpartitioning(station_id" not in text
 
 
+def test_brand_windows_over_outlets_are_split_by_day(spark, sf001):
+    text = plan(series.brand_switches(to_silver(tables.observations(spark, sf001))))
+    windows = [line for line in text.splitlines() if " Window [" in line]
+    over_outlets = [line for line in windows if "station_name" in line or "street" in line]
+    assert over_outlets and all(re.search(r"\[station_id#\d+, collected_on#\d+\]", line) for line in over_outlets)
+
+
 def test_station_table_limits_each_group_before_the_shuffle(spark, sf001):
     text = plan(series.station_dimension(to_silver(tables.observations(spark, sf001))))
     assert "WindowGroupLimit" in text
