@@ -8,8 +8,10 @@ import zipfile
 
 import duckdb
 import pandas as pd
+import pytest
 
-from pricetrail.plans import jobs, reference
+from pricetrail.operators import quality
+from pricetrail.plans import jobs, pipeline, reference
 from pricetrail.profile import HEADER_TO_COLUMN, RAW_COLUMNS
 from tests.compare import TABLES, mismatch
 
@@ -65,3 +67,19 @@ def test_dashboard_refresh_panels_equal_their_queries(spark, sf0001):
     assert mismatch(weekly, jobs.weekly_avg_price(spark, sf0001).toPandas()) is None
     by_state = panels.where("panel = 'stations_by_state'").selectExpr("label AS state", "CAST(value AS BIGINT) AS stations")
     assert mismatch(by_state, jobs.stations_by_state(spark, sf0001).toPandas()) is None
+
+
+def test_batch_names_stay_text_and_unlisted_batches_are_an_error(spark, tmp_path):
+    # One made-up raw row.
+    values = {"batch": "007", "station_id": "A", "product": "GASOLINA", "collected_on": "04/01/2021", "sale_price": "5,00"}
+    schema = ", ".join(f"{c} string" for c in ("batch", *RAW_COLUMNS))
+    bronze = spark.createDataFrame([tuple(values.get(c) for c in ("batch", *RAW_COLUMNS))], schema)
+
+    def run(name: str, listed: str) -> int:
+        manifest = spark.createDataFrame([(listed, 0)], "name string, ordinal int")
+        layout, warehouse = pipeline.Layout(f"{tmp_path}/{name}"), pipeline.Warehouse(path=f"{tmp_path}/{name}/published")
+        return pipeline.run(spark, bronze, manifest, quality.default_suite(), layout, warehouse).count()
+
+    assert run("listed", "007.csv") == 1
+    with pytest.raises(Exception, match="batch missing from the manifest: 007"):
+        run("unlisted", "7.csv")
