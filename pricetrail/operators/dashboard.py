@@ -6,6 +6,7 @@ calculations (latest value, shares, pivots) run on the small aggregated results.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -117,10 +118,11 @@ def state_brand_share(matrix: DataFrame, brands: Sequence[str] = MATRIX_BRANDS)
 
 
 def series_pivot(df: DataFrame, time: str, label: str, value: str, labels: Sequence[str]) -> DataFrame:
-    """One column per label, one row per time; missing points stay NULL."""
-    return df.groupBy(time).pivot(label, list(labels)).agg(F.first(value)).orderBy(F.asc_nulls_last(time))
+    """A panel as a chart reads it: one row per time, in order, and one column per label.
 
-
-def order_by_time(df: DataFrame, time: str = "time", label: str | None = None) -> DataFrame:
-    keys = [F.asc_nulls_last(time)] + ([F.asc_nulls_last(label)] if label else [])
-    return df.orderBy(*keys)
+    Columns are named after their label in lower case, with '_' for other characters; missing
+    points stay NULL. A NULL time comes last.
+    """
+    wide = df.groupBy(time).pivot(label, list(labels)).agg(F.first(value))
+    names = [re.sub("[^a-z0-9]+", "_", x.lower()).strip("_") for x in labels]
+    return wide.toDF(time, *names).orderBy(F.asc_nulls_last(time))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.calendar import half_year, week_start
 from pricetrail.functions.stats import exact_difference, exact_mean, exact_sum, ratio_of_sums
+from pricetrail.functions.text import normalize_spelling
 from pricetrail.profile import ETHANOL, ETHANOL_PARITY, GASOLINE, PRODUCTS, STATES, UNBRANDED
 from pricetrail.workspace import join_groups
 
@@ -344,3 +345,98 @@ def station_price_volatility(history: DataFrame) -> DataFrame:
         F.avg(move).alias("mean_abs_change_pct"),
         F.max(move).alias("max_abs_change_pct"),
     )
+
+
+def brand_share_by_state_month(typed: DataFrame) -> DataFrame:
+    """Share of each brand in the stations surveyed per state and month.
+
+    A station seen with two brands counts under both, but once in the state's total. Brand
+    counts and totals come from one scan; the window covers their results only.
+    """
+    rows = _dated(typed).select(F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "brand", "station_id")
+    keys = ["year", "month", "state"]
+    counted = rows.groupingSets([[*keys, "brand"], keys], *keys, "brand").agg(
+        F.grouping("brand").alias("_total"), F.count_distinct("station_id").alias("stations")
+    )
+    total = F.max(F.when(F.col("_total") == 1, F.col("stations"))).over(Window.partitionBy(*keys))
+    shares = counted.withColumn("state_stations", total).where("_total = 0").drop("_total")
+    return shares.withColumn("share_pct", F.try_divide(100.0 * F.col("stations"), F.col("state_stations")))
+
+
+# Cost changes below this are rounding noise.
+LEAST_CHANGE = 0.000001
+
+
+def cost_pass_through(typed: DataFrame) -> DataFrame:
+    """How much of a change in purchase cost reaches the sale price, per product and direction.
+
+    Each station's daily mean price and cost are compared with its preceding day that has
+    both. pass_through is the slope of price changes on cost changes through the origin:
+    1 when stations pass on the whole change, 0 when they pass on nothing.
+    """
+    cost = F.col("purchase_price")
+    rows = _priced(typed).where(cost.isNotNull() & F.col("station_id").isNotNull() & F.col("product").isNotNull())
+    daily = rows.groupBy("station_id", "product", "collected_on").agg(
+        exact_mean(_price()).alias("_price"), exact_mean(cost).alias("_cost")
+    )
+    before = Window.partitionBy("station_id", "product").orderBy("collected_on")
+    changes = daily.select(
+        "product",
+        (F.col("_price") - F.lag("_price").over(before)).alias("_price_change"),
+        (F.col("_cost") - F.lag("_cost").over(before)).alias("_cost_change"),
+    ).where(F.abs("_cost_change") >= LEAST_CHANGE)
+    direction = F.when(F.col("_cost_change") > 0, "up").otherwise("down")
+    slope = F.sum(F.col("_price_change") * F.col("_cost_change")) / F.sum(F.col("_cost_change") ** 2)
+    return changes.groupBy("product", direction.alias("direction")).agg(
+        F.count(F.lit(1)).alias("changes"), slope.alias("pass_through")
+    )
+
+
+def coordinated_pricing_screen(
+    typed: DataFrame, min_stations: int = 3, min_weeks: int = 8, min_correlation: float = 0.5
+) -> DataFrame:
+    """Cities and products whose stations change prices together, strongest first to look at.
+
+    A station's weekly price changes are taken relative to the national change of that product
+    and week, so that a common cost shock is no sign of coordination, and scaled to unit
+    size. co_movement is the mean correlation over all pairs of stations. It follows from
+    the square of each week's sum, so pairs are never listed. price_spread_pct is the mean
+    spread of prices between stations; coordinated markets tend to have a small one. A market is
+    flagged when it has enough stations and weeks and a co_movement of `min_correlation` or more.
+    """
+    rows = _priced(typed).where("station_id IS NOT NULL AND product IS NOT NULL AND city IS NOT NULL AND sale_price > 0")
+    raw = rows.groupBy("state", "city", "product", "station_id", week_start(_day()).alias("week")).agg(
+        F.sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
+    )
+    market = ["state", "city", "product"]
+    spelled = raw.withColumns({c: normalize_spelling(F.col(c)) for c in ("state", "city")})
+    weekly = spelled.groupBy(*market, "station_id", "week").agg(
+        (F.sum("_sum") / F.sum("_n")).alias("price")
+    )
+    station = Window.partitionBy(*market, "station_id")
+    before = F.lag(F.struct("week", "price")).over(station.orderBy("week"))
+    moved = weekly.withColumn("_before", before).withColumn(
+        "change", F.when(F.datediff("week", "_before.week") == 7, F.log("price") - F.log("_before.price"))
+    )
+    national = moved.groupBy("product", "week").agg(F.avg("change").alias("_national"))
+    local = join_groups(moved, national, ["product", "week"]).withColumn("_local", F.col("change") - F.col("_national"))
+    size = F.sqrt(F.avg(F.col("_local") ** 2).over(station))
+    scaled = local.withColumn("_z", F.when(size > 1e-9, F.col("_local") / size))
+    weeks = scaled.groupBy(*market, "week").agg(
+        F.count("_z").alias("_moves"),
+        F.sum("_z").alias("_together"),
+        F.sum(F.col("_z") ** 2).alias("_alone"),
+        (100 * F.stddev_pop("price") / F.avg("price")).alias("_spread"),
+    )
+    pairs = F.sum(F.col("_moves") * (F.col("_moves") - 1))
+    stations = weekly.groupBy(*market).agg(F.count_distinct("station_id").alias("stations"))
+    screened = weeks.groupBy(*market).agg(
+        F.count(F.when(F.col("_moves") > 1, 1)).alias("weeks"),
+        F.try_divide(F.sum(F.col("_together") ** 2 - F.col("_alone")), pairs).alias("co_movement"),
+        F.avg("_spread").alias("price_spread_pct"),
+    )
+    enough = (F.col("stations") >= min_stations) & (F.col("weeks") >= min_weeks)
+    flagged = enough & F.coalesce(F.col("co_movement") >= min_correlation, F.lit(False))
+    return join_groups(screened, stations, market).select(
+        *market, "stations", "weeks", "co_movement", "price_spread_pct", flagged.alias("flagged")
+    )

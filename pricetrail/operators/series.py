@@ -28,6 +28,7 @@ from pricetrail.profile import (
     STATION_KEY,
     STATION_TIE_COLUMNS,
 )
+from pricetrail.workspace import join_groups
 
 _SEGMENT = "_segment"
 
@@ -36,7 +37,7 @@ def _asc_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
 
-# Copies of one row expanded by one task at most; larger groups are split into chunks.
+# Copies of one row expanded where the row is; those beyond are spread over tasks in chunks.
 COPIES_PER_TASK = 100_000
 
 
@@ -51,15 +52,16 @@ def price_history(
 
     Series order: date ascending with NULL first, then price and the tie columns ascending
     with NULLs last. NULL keys form their own series; NULL values are not skipped.
-    One row out per row in.
+    One row out per row in. Keys that are no survey column come first in the result.
 
     Rows equal in every column are collapsed first (map-side), so any number of copies
     costs one row in the windows: the first copy follows the previous distinct row, and
-    every further copy follows an identical row (same price and date, 0 days). The
-    further copies are re-expanded in chunks spread over many tasks.
+    every further copy follows an identical row (same price and date, 0 days). Copies are
+    expanded again after the windows; only very large groups of them are spread over tasks.
     """
     keys = list(keys)
-    columns = [c for c in RAW_COLUMNS if c in silver.columns]
+    own_keys = [k for k in keys if k not in RAW_COLUMNS]
+    columns = own_keys + [c for c in RAW_COLUMNS if c in silver.columns]
     distinct = silver.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
     rows = distinct.withColumn(_SEGMENT, F.struct(*[F.col(k) for k in keys], F.col(day), F.col(price)))
 
@@ -79,22 +81,23 @@ def price_history(
         F.lag(F.col(f"{_SEGMENT}.{day}")).over(across).alias("_prev_segment_day"),
     )
 
-    first = F.col("_position") == 1
-    firsts = detail.join(segments, _SEGMENT, "left").select(
+    copy = F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(COPIES_PER_TASK)))).alias("_copy")
+    expanded = detail.join(segments, _SEGMENT, "left").select("*", copy)
+    first = (F.col("_position") == 1) & (F.col("_copy") == 1)
+    near = expanded.select(
         *columns,
         F.when(first, F.col("_prev_segment_price")).otherwise(F.col(price)).alias("prev_sale_price"),
         F.when(first, F.col("_prev_segment_day")).otherwise(F.col(day)).alias("prev_collected_on"),
     )
-    repeats = _further_copies(distinct, columns, day, price)
-    out = firsts.unionByName(repeats)
+    out = near.unionByName(_further_copies(distinct, columns, day, price))
     out = out.withColumn("days_since_prev", F.datediff(F.col(day), F.col("prev_collected_on")))
     out = out.withColumns({"year": F.year(day), "month": F.month(day)})
-    return out.select(*[c for c in HISTORY_COLUMNS if c in out.columns])
+    return out.select(*own_keys, *[c for c in HISTORY_COLUMNS if c in out.columns])
 
 
 def _further_copies(distinct: DataFrame, columns: list[str], day: str, price: str) -> DataFrame:
-    """Copies 2..n of every row seen n > 1 times, each following an identical row."""
-    repeated = distinct.where(F.col("_copies") > 1).withColumn("_extra", F.col("_copies") - 1)
+    """Copies beyond COPIES_PER_TASK of every row, each following an identical row."""
+    repeated = distinct.where(F.col("_copies") > COPIES_PER_TASK).withColumn("_extra", F.col("_copies") - COPIES_PER_TASK)
     chunks = F.sequence(F.lit(0), F.floor((F.col("_extra") - 1) / COPIES_PER_TASK).cast("int"))
     spread = repeated.select(*columns, "_extra", F.explode(chunks).alias("_chunk")).withColumn(
         "_count", F.least(F.lit(COPIES_PER_TASK), F.col("_extra") - F.col("_chunk") * COPIES_PER_TASK)
@@ -130,6 +133,43 @@ def station_dimension(silver: DataFrame) -> DataFrame:
     return latest_per_key(silver)
 
 
+def station_versions(typed: DataFrame) -> DataFrame:
+    """Every version of each station's attributes, with the days it was valid.
+
+    Rows need a station id and a date. A station has one set of attributes per surveyed day,
+    chosen by the order that `station_dimension` uses; days in a row with equal attributes
+    form one version, valid until the day before the next one starts. The aggregate leaves
+    one row per station and day for the windows, so a busy tax id stays small.
+    """
+    attributes = [c for c in STATION_COLUMNS if c != STATION_KEY]
+    rows = typed.where(F.col(STATION_KEY).isNotNull() & F.col(DATE_COLUMN).isNotNull())
+    # The smallest struct is the first row of the day: NULLs sort last.
+    place = F.struct(*[x for c in STATION_TIE_COLUMNS for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    days = rows.groupBy(STATION_KEY, DATE_COLUMN).agg(F.min(place).alias("_first")).select(
+        STATION_KEY, F.col(DATE_COLUMN).alias("valid_from"), F.struct(*[F.col(f"_first.{c}") for c in attributes]).alias("_now")
+    )
+    by_day = Window.partitionBy(STATION_KEY).orderBy("valid_from")
+    seen = days.withColumns({"_before": F.lag("_now").over(by_day), "_day_number": F.row_number().over(by_day)})
+    starts = seen.where((F.col("_day_number") == 1) | ~F.col("_now").eqNullSafe(F.col("_before")))
+    ended = starts.withColumn("valid_to", F.date_sub(F.lead("valid_from").over(by_day), 1))
+    return ended.select(
+        *[F.col(c) if c == STATION_KEY else F.col(f"_now.{c}") for c in STATION_COLUMNS],
+        "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    )
+
+
+def merged_station_history(silver: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Price history in which all tax ids of one outlet cluster are one station, `outlet_id`.
+
+    `clusters` maps station_id to cluster_id, as `outlet_clusters` does. A new owner's first
+    row thus follows the last one of the earlier owner.
+    """
+    outlets = clusters.select(STATION_KEY, F.col("cluster_id").alias("outlet_id"))
+    keys = ("outlet_id", "product")
+    ties = [c for c in RAW_COLUMNS if c not in (*keys, DATE_COLUMN, "sale_price")]
+    return price_history(join_groups(silver, outlets, [STATION_KEY]), keys=keys, ties=ties)
+
+
 # Order of a station's rows across products when looking for brand changes.
 SWITCH_TIE_COLUMNS = (
     *STATION_TIE_COLUMNS,

@@ -6,32 +6,40 @@ the refresh returns all panels in one long table: (panel, time, label, measure,
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.operators import dashboard
 
 
-def panels(history: DataFrame, stations: DataFrame) -> dict[str, DataFrame]:
-    """Panel name -> its data."""
-    by_year = dashboard.stations_by_brand_year(history)
-    by_brand = dashboard.stations_by_brand(stations)
-    matrix = dashboard.state_brand_matrix(stations)
-    weekly = dashboard.weekly_avg_price(history)
-    return {
-        "stations_by_brand_year": by_year,
-        "latest_brand_count": dashboard.latest_brand_count(by_year),
-        "stations_by_state": dashboard.stations_by_state(stations),
-        "stations_by_brand": by_brand,
-        "brand_share": dashboard.brand_share(by_brand),
-        "state_brand_matrix": matrix,
-        "state_brand_share": dashboard.state_brand_share(matrix),
-        "weekly_avg_price": weekly,
-        "latest_weekly_price": dashboard.latest_weekly_price(weekly),
-        "weekly_avg_price_in_range": dashboard.weekly_avg_price_in_range(history),
-        "distinct_products": dashboard.distinct_values(history, "product"),
-        "distinct_brands": dashboard.distinct_values(history, "brand"),
-    }
+def panels(history: DataFrame, stations: DataFrame, store: Callable[[str, DataFrame], DataFrame]) -> dict[str, DataFrame]:
+    """Panel name -> its data, read back after `store` has kept it under its name.
+
+    Panels that follow from another one are computed from its stored rows.
+    """
+    done = {}
+
+    def keep(name: str, data: DataFrame) -> DataFrame:
+        done[name] = store(name, data)
+        return done[name]
+
+    by_year = keep("stations_by_brand_year", dashboard.stations_by_brand_year(history))
+    keep("latest_brand_count", dashboard.latest_brand_count(by_year))
+    keep("stations_by_state", dashboard.stations_by_state(stations))
+    by_brand = keep("stations_by_brand", dashboard.stations_by_brand(stations))
+    keep("brand_share", dashboard.brand_share(by_brand))
+    matrix = keep("state_brand_matrix", dashboard.state_brand_matrix(stations))
+    keep("state_brand_share", dashboard.state_brand_share(matrix))
+    weekly = keep("weekly_avg_price", dashboard.weekly_avg_price(history))
+    keep("latest_weekly_price", dashboard.latest_weekly_price(weekly))
+    keep("weekly_avg_price_in_range", dashboard.weekly_avg_price_in_range(history))
+    # Both filter lists come from one pass over the history.
+    choices = store("filter_choices", history.select("product", "brand").distinct())
+    keep("distinct_products", dashboard.distinct_values(choices, "product"))
+    keep("distinct_brands", dashboard.distinct_values(choices, "brand"))
+    return done
 
 
 # Which column of each panel is its time axis and which its label.
@@ -68,13 +76,14 @@ def _long(name: str, df: DataFrame) -> DataFrame:
 
 def refresh(spark: SparkSession, history: DataFrame, stations: DataFrame, out: str) -> DataFrame:
     """Stores every panel under `out/<panel>` and returns them all, read back, in long form."""
-    parts = []
-    for name, data in panels(history, stations).items():
+
+    def store(name: str, data: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
         data.write.mode("overwrite").parquet(path)
-        parts.append(_long(name, spark.read.parquet(path)))
+        return spark.read.schema(data.schema).parquet(path)
+
+    parts = [_long(name, data) for name, data in panels(history, stations, store).items()]
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
     return result
-

@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import strip_suffix
-from pricetrail.operators import dashboard, diagnostics, estimates, graph, models, quality, reports, series
+from pricetrail.operators import dashboard, deliveries, diagnostics, estimates, graph, models, quality, reports, series
 from pricetrail.operators.merge import merge_batches as merge_files
 from pricetrail.operators.silver import history_schema, silver_schema, to_silver, typed_observations
-from pricetrail.profile import BATCH, SOURCE_FILE
+from pricetrail.plans.warehouse_panels import panel_rows
+from pricetrail.profile import BATCH, DEFAULT_BRANDS, DEFAULT_PRODUCTS, SOURCE_FILE
 from pricetrail.sinks.files import overwrite_partitions, overwrite_table
-from pricetrail.sinks.warehouse import HISTORY_SCHEMA, STATION_SCHEMA, conform, publish_table
+from pricetrail.sinks.warehouse import HISTORY_SCHEMA, STATION_SCHEMA, conform, publish_table, read_warehouse
 from pricetrail.sources import tables
 from pricetrail.sources.manifest import pending_sources as pending
 from pricetrail.sources.zipped import read_zipped
@@ -468,9 +469,75 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return panels.refresh(spark, silver, stations, f"{base}/panels")
 
 
+def panel_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly mean prices as a chart reads them: a row per week in order, a column per product."""
+    return dashboard.series_pivot(weekly_avg_price(spark, folder), "time", "product", "avg_price", DEFAULT_PRODUCTS)
+
+
+def brand_time_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Surveyed stations as a chart reads them: a row per year in order, a column per brand."""
+    return dashboard.series_pivot(stations_by_brand_year(spark, folder), "time", "brand", "stations", DEFAULT_BRANDS)
+
+
+def warehouse_sql(spark: SparkSession, folder: str) -> DataFrame:
+    """Publishes both warehouse tables, opens them to SQL, and answers the dashboard's statements."""
+    read_warehouse(spark, publish_history_warehouse(spark, folder), publish_stations_warehouse(spark, folder))
+    return panel_rows(spark)
+
+
+# ---------------------------------------------------------------- deliveries
+
+
+def all_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw rows of every delivery, plain or archived, with their file and batch."""
+    zipped = read_zipped(tables.archives(spark, folder), file_col=SOURCE_FILE)
+    return bronze_rows(spark, folder).unionByName(zipped)
+
+
+def file_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Value counts of every column per delivered file, compared with the file before."""
+    return deliveries.file_column_profile(all_deliveries(spark, folder))
+
+
+def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the rows of each delivered file went: into silver, or lost to another file's month."""
+    names = tables.archives(spark, folder).select("name").distinct()
+    return deliveries.load_reconciliation(all_deliveries(spark, folder), tables.manifest(spark, folder), names)
+
+
+def standardized_observations(spark: SparkSession, folder: str) -> DataFrame:
+    """All deliveries with one spelling per value, readable dates and no repeated lines."""
+    return deliveries.standardized_observations(all_deliveries(spark, folder))
+
+
 # ---------------------------------------------------------------- further reports
 
 
+def brand_share_by_state_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each brand in the stations surveyed per state and month."""
+    return reports.brand_share_by_state_month(typed_rows(spark, folder))
+
+
+def cost_pass_through(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of a rise or cut in purchase cost reaches the sale price."""
+    return reports.cost_pass_through(typed_rows(spark, folder))
+
+
+def coordinated_pricing_screen(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities and products whose stations' prices move suspiciously together."""
+    return reports.coordinated_pricing_screen(typed_rows(spark, folder))
+
+
+def station_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each station's name, address and brand, with its period of validity."""
+    return series.station_versions(typed_rows(spark, folder))
+
+
+def merged_station_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Price history in which the tax ids of one outlet are one station."""
+    return series.merged_station_history(to_silver(raw_rows(spark, folder)), outlet_clusters(spark, folder))
+
+
 def price_change_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Share of observations with a price change per month, state and product."""
     return reports.price_change_frequency(history_rows(spark, folder))
