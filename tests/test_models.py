@@ -113,13 +113,28 @@ def test_outlet_clusters_match_brute_force_on_survey_rows(spark, sf0001):
     assert got == _brute_clusters(rows)
 
 
-def test_forecast_beats_naive_on_held_out_weeks(spark, sf001):
-    rows = typed(spark, sf001)
-    held = models.weekly_price_forecast(rows, horizon=4, holdout=4).collect()
-    assert held and all(r.actual is not None for r in held)
-    errors = [abs(r.forecast - r.actual) / r.actual for r in held]
-    assert sum(errors) / len(errors) < 0.05
-    assert all(r.lower <= r.forecast <= r.upper for r in held)
+def test_forecast_beats_the_last_value_over_several_cut_offs(spark, sf001):
+    rows = typed(spark, sf001).select("product", "collected_on", "sale_price").cache()
+    weekly = rows.where("collected_on IS NOT NULL AND sale_price IS NOT NULL").groupBy(
+        "product", F.trunc("collected_on", "week").alias("week")
+    ).agg(F.avg("sale_price").alias("price"))
+    prices = defaultdict(dict)
+    for r in weekly.collect():
+        prices[r.product][r.week] = r.price
+    model = naive = 0.0
+    for holdout in (4, 12, 20, 32, 52):
+        for r in models.weekly_price_forecast(rows, horizon=4, holdout=holdout).collect():
+            last = sorted(prices[r.product].items())[-holdout - 1][1]
+            model += abs(r.forecast - r.actual) / r.actual
+            naive += abs(last - r.actual) / r.actual
+            assert r.lower <= r.forecast <= r.upper
+    assert model < naive
+
+
+def test_short_series_repeat_their_last_price_without_a_band(spark):
+    rows = spark.sql("SELECT 'GNV' AS product, DATE'2021-01-04' AS collected_on, 4.5D AS sale_price")
+    got = models.weekly_price_forecast(rows, horizon=2).collect()
+    assert [(r.forecast, r.lower, r.upper) for r in got] == [(4.5, None, None)] * 2
 
 
 def test_imputation_recovers_held_out_purchase_prices(spark, sf001):

@@ -26,10 +26,15 @@ def test_product_filter_and_columns_reach_the_scan(spark, sf001):
     assert "station_name" not in read_schema and "sale_price" in read_schema
 
 
-def test_history_window_is_partitioned_by_series_and_day(spark, sf001):
-    text = plan(series.price_history(to_silver(tables.observations(spark, sf001))))
-    assert "hashpartitioning(_segment" in text
-    assert "hashpartitioning(station_id" not in text
+def test_history_reads_twice_and_shuffles_at_most_five_times(spark, sf001):
+    history = series.price_history(to_silver(tables.observations(spark, sf001)))
+    history.toArrow()
+    final = plan(history).split("== Initial Plan ==")[0]
+    assert final.count("FileScan") == 2
+    assert len(re.findall(r"[^d]Exchange hashpartitioning", final)) <= 5
+    # Whole rows are ordered within a series' day and price only.
+    windows = [line for line in final.splitlines() if " Window [" in line and "street" in line]
+    assert windows and all(re.search(r"windowspecdefinition\(_segment#\d+, region", line) for line in windows)
 
 
 def test_brand_windows_over_outlets_are_split_by_day(spark, sf001):
