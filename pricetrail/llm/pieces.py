@@ -23,6 +23,8 @@ DROPOUT = 0.1
 GROUPS = 2
 CACHE_WORDS = 600_000
 SPACE = "▁"
+#: Stands for a SPACE character of the text itself; as a lone surrogate it cannot be in a text.
+MARK = "\ud800"
 NORMAL, BYTE = 1, 6
 
 
@@ -55,7 +57,7 @@ class PieceCoder:
     def segment(self, spaces: int, word: str, group: int) -> list[int]:
         """Ids of a word behind some spaces."""
         # A mark that the text itself holds must not pass for a space.
-        symbols = [SPACE] * spaces + [c if c != SPACE else "\0" for c in word]
+        symbols = [SPACE] * spaces + [c if c != SPACE else MARK for c in word]
         n, costs = len(symbols), self.costs
         key = zlib.crc32(f"{self.seed}:{group}:{spaces}:{word}".encode("utf-8", "surrogatepass"))
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
@@ -82,7 +84,7 @@ class PieceCoder:
             if symbol in self.ids:
                 out.append(self.ids[symbol])
             elif symbol is not None:
-                out += [self.bytes[b] for b in (symbol if symbol != "\0" else SPACE).encode()]
+                out += [self.bytes[b] for b in (symbol if symbol != MARK else SPACE).encode()]
         return out
 
     def _words(self, words: list[str], spaces: int, group: int) -> bytes:
