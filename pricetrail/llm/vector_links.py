@@ -1,11 +1,12 @@
-"""Near-duplicate vectors by spherical-cap filters.
+"""Near-duplicate vectors by the directions nearest to them.
 
-Filters are directions from a random product code: a vector is cut in two halves, and every
-pair of a codeword for the first and one for the second half is a direction. Each vector is
-decoded to the list of all directions that it exceeds a threshold on; the pairs need not be
-tried one by one, since the scores of the halves add up (Becker et al., "New directions in
-nearest neighbor searching with applications to lattice sieving", SODA 2016). Vectors that
-share a direction are compared in double precision.
+Directions come from random product codes: a vector is cut in two halves, and every pair of a
+codeword for the first and one for the second half is a direction. Each vector is filed under
+the few directions of each code that it scores highest on; the pairs need not be tried one by
+one, since the scores of the halves add up (Becker et al., "New directions in nearest neighbor
+searching with applications to lattice sieving", SODA 2016). Vectors that share a direction are
+compared in double precision. Codes are independent, so each further one divides the share of
+links that are missed; as many are used as a stated bound needs.
 
 Equal vectors are handled once, with their number of copies.
 """
@@ -15,7 +16,6 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,35 +27,69 @@ from pricetrail.llm.groups import in_blocks, map_groups
 from pricetrail.workspace import python_workers_import_package, shared_root
 
 COSINE = 0.93
-#: Directions a vector exceeds on average, and vectors a direction collects where the code is
-#: large enough. Two vectors of cosine 0.93 share a given one of them in over half of the cases.
-LIST_SIZE, BUCKET_SIZE = 20, 96
+#: Directions of each code that a vector is filed under, and vectors a direction collects on
+#: average where the code is large enough.
+LIST_SIZE, BUCKET_SIZE = 8, 96
+#: Share of the links just at the least cosine that may be missed; closer ones are missed less.
+MISSED = 0.001
+TRIAL_PAIRS = 8_000
 LEAST_CODEWORDS, MOST_CODEWORDS = 16, 4096
 BLOCK_ROWS = 1_000
 
 
-@lru_cache(maxsize=8)
-def code(dimension: int, codewords: int) -> tuple[np.ndarray, np.ndarray]:
-    """Codewords for both halves of a vector turned at random; scores are about standard normal."""
-    random = np.random.default_rng(dimension * 10_007 + codewords)
+@lru_cache(maxsize=16)
+def code(dimension: int, codewords: int, number: int) -> tuple[np.ndarray, np.ndarray]:
+    """Codewords for both halves of a vector turned at random; each number has a turn of its own."""
+    random = np.random.default_rng((dimension, codewords, number))
     turn, _ = np.linalg.qr(random.standard_normal((dimension, dimension)))
     half = dimension // 2
     first, second = random.standard_normal((half, codewords)), random.standard_normal((dimension - half, codewords))
     return turn[:, :half] @ first, turn[:, half:] @ second
 
 
-def exceeded(unit: np.ndarray, codewords: int) -> list[np.ndarray]:
-    """For each unit vector the sorted numbers of all directions it exceeds the threshold on."""
-    first, second = code(unit.shape[1], codewords)
-    threshold = NormalDist().inv_cdf(1 - min(LIST_SIZE / codewords**2, 0.5))
+def _highest(scores: np.ndarray) -> np.ndarray:
+    return np.argpartition(-scores, LIST_SIZE - 1, axis=1)[:, :LIST_SIZE]
+
+
+def directions(unit: np.ndarray, codewords: int, codes: int) -> np.ndarray:
+    """A row for each unit vector: the numbers of its best directions in all codes."""
     out = []
-    for a, b in zip(unit @ first, unit @ second, strict=True):
-        order = np.argsort(-b)
-        use = np.flatnonzero(a >= threshold - b[order[0]])
-        counts = np.searchsorted(-b[order], a[use] - threshold, side="right")
-        place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-        out.append(np.sort(np.repeat(use, counts) * codewords + order[place]))
-    return out
+    for number in range(codes):
+        first, second = code(unit.shape[1], codewords, number)
+        a, b = unit @ first, unit @ second
+        i, j = _highest(a), _highest(b)
+        sums = np.take_along_axis(a, i, 1)[:, :, None] + np.take_along_axis(b, j, 1)[:, None, :]
+        best = _highest(sums.reshape(len(unit), -1))
+        pairs = np.take_along_axis(i, best // LIST_SIZE, 1) * codewords + np.take_along_axis(j, best % LIST_SIZE, 1)
+        out.append(pairs + number * codewords**2)
+    return np.concatenate(out, axis=1)
+
+
+def pairs_at(cosine: float, dimension: int, n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Random unit vectors, and for each another one at just this cosine."""
+    x, y = np.random.default_rng(seed).standard_normal((2, n, dimension))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    y -= (x * y).sum(axis=1, keepdims=True) * x
+    y /= np.linalg.norm(y, axis=1, keepdims=True)
+    return x, cosine * x + (1 - cosine**2) ** 0.5 * y
+
+
+def missed(x: np.ndarray, y: np.ndarray, codewords: int, codes: int) -> int:
+    """How many of the pairs share no direction."""
+    count = 0
+    for at in range(0, len(x), 500):
+        a, b = (directions(v[at : at + 500], codewords, codes) for v in (x, y))
+        count += int((~(a[:, :, None] == b[:, None, :]).any(axis=(1, 2))).sum())
+    return count
+
+
+def codes_needed(dimension: int, codewords: int, cosine: float) -> int:
+    """Codes after which at most MISSED of the links at `cosine` share no direction."""
+    if dimension < 2 or cosine >= 1:
+        return 1
+    # Three more than counted: what a trial without any miss still leaves possible.
+    one = (missed(*pairs_at(max(cosine, 0.0), dimension, TRIAL_PAIRS), codewords, 1) + 3) / TRIAL_PAIRS
+    return int(np.ceil(np.log(MISSED) / np.log(min(one, 0.99))))
 
 
 def _unit(packed: list[bytes]) -> np.ndarray:
@@ -78,7 +112,7 @@ def _nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _listed(codewords: int):
+def _listed(codewords: int, codes: dict[int, int]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = np.array([len(v) for v in batch.column("vector").to_pylist()], dtype=np.int64)
@@ -86,12 +120,14 @@ def _listed(codewords: int):
                 rows = batch.take(pa.array(np.flatnonzero(sizes == size)))
                 for at in range(0, rows.num_rows, 1_000):
                     some = rows.slice(at, 1_000)
-                    lists = exceeded(_unit(some.column("vector").to_pylist()), codewords)
+                    unit = _unit(some.column("vector").to_pylist())
+                    lists = directions(unit, codewords, codes[unit.shape[1]])
+                    cuts = pa.array(np.arange(len(lists) + 1) * lists.shape[1], pa.int32())
                     yield pa.record_batch(
                         {
                             **{c: some.column(c) for c in ("part", "node", "copies", "vector")},
                             "size": pa.array(np.full(some.num_rows, size)),
-                            "directions": pa.array(lists, pa.list_(pa.int64())),
+                            "directions": pa.ListArray.from_arrays(cuts, pa.array(lists.ravel(), pa.int64())),
                         }
                     )
 
@@ -160,10 +196,14 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     nodes = rows.where("node is not null").groupBy("node").agg(
         F.first("part").alias("part"), F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies")
     )
-    largest = nodes.groupBy("part").count().agg(F.max("count")).first()[0] or 1
+    groups = nodes.groupBy("part", (F.length("vector") / 8).cast("int").alias("dimension")).count()
+    sizes = {r.dimension: r.largest for r in groups.groupBy("dimension").agg(F.max("count").alias("largest")).collect()}
+    largest = max(sizes.values(), default=1)
     codewords = int(np.clip((largest * LIST_SIZE / BUCKET_SIZE) ** 0.5, LEAST_CODEWORDS, MOST_CODEWORDS))
+    # Vectors without another of their length have nothing to link with.
+    codes = {d: codes_needed(d, codewords, cosine) if n > 1 else 1 for d, n in sizes.items()}
     listed = nodes.select("part", "node", "copies", "vector").mapInArrow(
-        _listed(codewords), "part string, node binary, copies long, vector binary, size long, directions array<long>"
+        _listed(codewords, codes), "part string, node binary, copies long, vector binary, size long, directions array<long>"
     )
     keys = ["part", "size", "direction"]
     blocks = in_blocks(listed.withColumn("direction", F.explode("directions")), keys, "node", BLOCK_ROWS)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from pricetrail.llm.vector_links import vector_links
+from pricetrail.llm.vector_links import COSINE, MISSED, codes_needed, missed, pairs_at, vector_links
 
 
 def test_links_equal_all_pairs(spark):
@@ -24,3 +25,16 @@ def test_links_equal_all_pairs(spark):
 
 def test_no_vectors(spark):
     assert vector_links(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
+
+
+@pytest.mark.parametrize("codewords", [16, 80, 800])
+def test_few_links_at_the_least_cosine_are_missed(codewords):
+    x, y = pairs_at(COSINE, 64, 6_000, seed=5)
+    assert missed(x, y, codewords, codes_needed(64, codewords, COSINE)) <= 2 * MISSED * len(x)
+
+
+def test_distinct_vectors_just_above_the_least_cosine(spark):
+    x, y = pairs_at(COSINE + 0.001, 64, 2_000, seed=6)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([x, y]))]
+    got = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert got.where("n_links > 0").count() >= 0.998 * len(rows)
