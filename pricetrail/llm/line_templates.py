@@ -6,9 +6,9 @@ their leading words. Words with a digit are variable fields from the start. With
 rest of a line falls into a few slots; a slot whose content recurs in the leaf is constant, any
 other is a variable field. A line belongs to a template when most of its slots are constant.
 
-Templates that recur across documents are dropped. Copies of one document must not turn its
-own lines into boilerplate, so recurrence is counted over document sketches: copies and near
-copies mostly share one.
+Templates that recur across documents are dropped. Each counts once per document, however often
+it stands there, and all copies and near copies of a document count as one: they must neither
+turn its own lines into boilerplate nor hide the boilerplate that other documents share.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.near_duplicates import alike_by_signature
 from pricetrail.llm.wordhash import BASE, Words, mix, text_chunks
 from pricetrail.workspace import python_workers_import_package, shared_root
 
@@ -31,12 +32,10 @@ FIELD = np.uint64(0x5DEECE66D)
 
 @dataclass(frozen=True)
 class Limits:
-    """A template is dropped when it occurs in `sketches` different documents or more, and in
-    at least `spread` different ones per document that has it. `leading` words choose the
-    leaf; at least `constant` of a template's slots are constant."""
+    """A template is dropped when it occurs in `documents` different documents or more.
+    `leading` words choose the leaf; at least `constant` of a template's slots are constant."""
 
-    sketches: int = 10
-    spread: float = 0.25
+    documents: int = 10
     leading: int = 2
     constant: float = 0.8
 
@@ -50,10 +49,7 @@ def _fold(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndar
 
 
 def parse_lines(texts: pa.Array, leading: int) -> dict[str, np.ndarray | pa.Array]:
-    """The lines with words of some texts: text number, line number, leaf, slots, and sketch.
-
-    The sketch is the smallest hash of three neighbouring words of the whole text.
-    """
+    """The lines with words of some texts: text number, line number, leaf, and slots."""
     words = Words(texts)
     data, text = words.data, words.text_of_word()
     feeds = np.concatenate([[0], np.cumsum(data == 10)])
@@ -76,27 +72,14 @@ def parse_lines(texts: pa.Array, leading: int) -> dict[str, np.ndarray | pa.Arra
     begin = starts[of] + place * counts[of] // parts[of]
     end = starts[of] + (place + 1) * counts[of] // parts[of]
     slots = _fold(tokens, begin, end - begin) if len(of) else np.zeros(0, np.uint64)
-    shingles, offsets = words.shingles(3)
-    sketch = np.zeros(len(texts), dtype=np.uint64)
-    full = np.flatnonzero(np.diff(offsets))
-    if len(full):
-        sketch[full] = np.minimum.reduceat(shingles, offsets[:-1][full])
     return {
         "text": text[starts],
         "line": line[starts],
         "leaf": leaf.view(np.int64),
         "slots": pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(slots.view(np.int64))),
-        "sketch": sketch.view(np.int64)[text[starts]],
     }
 
 
-def _recurring(counted: DataFrame, keys: list[str], limits: Limits) -> DataFrame:
-    """Keys seen in enough documents. `counted` has rows (keys, sketch, docs), a sketch once or more."""
-    each = counted.groupBy(*keys, "sketch").agg(F.sum("docs").alias("docs"))
-    total = each.groupBy(*keys).agg(F.count(F.lit(1)).alias("sketches"), F.sum("docs").alias("docs"))
-    return total.where((F.col("sketches") >= limits.sketches) & (F.col("sketches") >= limits.spread * F.col("docs"))).select(*keys)
-
-
 def recurring_lines(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     """(leaf, slots) of every line to drop, one row each; see parse_lines for the two keys."""
     limits, spark = limits or Limits(), docs.sparkSession
@@ -107,20 +90,24 @@ def recurring_lines(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
         for whole in batches:
             for batch in text_chunks(whole, "text"):
                 lines = parse_lines(batch.column("text"), limits.leading)
-                yield pa.record_batch({k: lines[k] for k in ("leaf", "slots", "sketch")})
-
-    lines = docs.select("text").mapInArrow(run, "leaf long, slots array<long>, sketch long")
-    distinct = lines.groupBy("leaf", "slots", "sketch").agg(F.count(F.lit(1)).alias("docs")).checkpoint()
-    leaves = distinct.groupBy("leaf").agg(F.sum("docs").alias("n")).where(F.col("n") >= limits.sketches).select("leaf")
-    busy = distinct.join(leaves, "leaf")
+                own = batch.column("doc_id").take(pa.array(lines["text"]))
+                yield pa.record_batch({"leaf": lines["leaf"], "slots": lines["slots"], "doc_id": own})
+
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text").where("text is not null")
+    distinct = texts.mapInArrow(run, "leaf long, slots array<long>, doc_id long").distinct().checkpoint()
+    leaves = distinct.groupBy("leaf").count().where(F.col("count") >= limits.documents).select("leaf")
+    copies = alike_by_signature(texts).select("doc_id", F.xxhash64("part").alias("part"))
+    own = distinct.join(leaves, "leaf").join(copies, "doc_id", "left")
+    busy = own.select("leaf", "slots", F.coalesce("part", "doc_id").alias("document")).distinct().checkpoint()
     known = busy.groupBy("leaf", "slots").agg(F.count(F.lit(1)).alias("docs"))
     slots = known.select("leaf", "slots", "docs", F.posexplode("slots").alias("place", "slot"))
-    constant = slots.groupBy("leaf", "place", "slot").agg(F.sum("docs").alias("n")).where(F.col("n") >= limits.sketches)
+    constant = slots.groupBy("leaf", "place", "slot").agg(F.sum("docs").alias("n")).where(F.col("n") >= limits.documents)
     marked = slots.join(constant.drop("n"), ["leaf", "place", "slot"])
     fixed = marked.groupBy("leaf", "slots").agg(F.sort_array(F.collect_list(F.struct("place", "slot"))).alias("template"))
     fixed = fixed.where(F.size("template") >= limits.constant * F.size("slots"))
     members = busy.join(fixed, ["leaf", "slots"])
-    templates = _recurring(members.select("leaf", "template", "sketch", "docs"), ["leaf", "template"], limits)
+    each = members.select("leaf", "template", "document").distinct().groupBy("leaf", "template").count()
+    templates = each.where(F.col("count") >= limits.documents).select("leaf", "template")
     return fixed.join(templates, ["leaf", "template"]).select("leaf", "slots")
 
 

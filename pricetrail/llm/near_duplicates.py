@@ -215,6 +215,33 @@ def _content(text):
     return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
+def _candidates(source: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Profiles of all rows, distinct sets, their shared buckets, and pairs of each set with the hubs of its buckets."""
+    profiles = source.withColumn("content", _content("text")).mapInArrow(
+        _profiles, "doc_id long, content binary, n_shingles long, node binary, signature binary, bands array<long>"
+    ).checkpoint()
+    nodes = profiles.where("node is not null").dropDuplicates(["node"])
+    members = nodes.select("node", F.explode("bands").alias("bucket"))
+    order = F.xxhash64("node", "bucket")
+    hubs = members.groupBy("bucket").agg(F.min_by("node", order).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.join(hubs.drop("n"), "bucket").checkpoint()
+    stars = _ordered(shared.where("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")))
+    return profiles, nodes, shared, stars
+
+
+def alike_by_signature(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
+    """(doc_id, part) of the `docs` (doc_id, text) that have copies or near copies by signature.
+
+    `part` is equal for texts connected by links. Full sets are not compared, which costs less
+    than `grouped` and also links some pairs a little below the threshold.
+    """
+    shared_root(docs.sparkSession)
+    python_workers_import_package(docs.sparkSession)
+    profiles, nodes, _, stars = _candidates(docs.select("doc_id", "text"))
+    parts = components(_plausible(stars, nodes.select("node", "signature"), percent, miss).checkpoint())
+    return profiles.select("doc_id", "node").join(parts, "node").select("doc_id", F.col("component").alias("part")).distinct()
+
+
 def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> DataFrame:
     """Per row of `docs`: doc_id, content (SHA-256 of the text), n_shingles, and part.
 
@@ -224,21 +251,13 @@ def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> Data
     shared_root(spark)
     python_workers_import_package(spark)
     source = docs.select("doc_id", "text")
-    profiles = source.withColumn("content", _content("text")).mapInArrow(
-        _profiles, "doc_id long, content binary, n_shingles long, node binary, signature binary, bands array<long>"
-    ).checkpoint()
-    nodes = profiles.where("node is not null").dropDuplicates(["node"])
-    members = nodes.select("node", F.explode("bands").alias("bucket"))
-    order = F.xxhash64("node", "bucket")
-    hubs = members.groupBy("bucket").agg(F.min_by("node", order).alias("hub"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    shared = members.join(hubs.drop("n"), "bucket").checkpoint()
+    profiles, nodes, shared, stars = _candidates(source)
 
     wanted = nodes.select("doc_id", "node").join(shared.select("node").distinct(), "node")
     texts = source.join(wanted.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
     sets = texts.select("node", "text").mapInArrow(_full_sets, "node binary, shingles binary").dropDuplicates(["node"]).checkpoint()
     sketches = nodes.select("node", "signature")
 
-    stars = _ordered(shared.where("node != hub").select(F.col("node").alias("u"), F.col("hub").alias("v")))
     links = _confirmed(_plausible(stars, sketches, percent, miss), sets, percent).checkpoint()
     parts = components(links)
 
