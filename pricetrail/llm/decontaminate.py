@@ -6,6 +6,9 @@ joined by hash with those of the benchmark. Matches are then grouped by alignmen
 document, and an alignment counts only if every value of the item is replaced by one and the
 same value throughout. A document is contaminated by an item when enough of the item's
 windows are found.
+
+Items of hardly anything but numbers, names and units have no template to tell them by. They
+are found word for word, by windows of their unchanged words.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ UNITS = (
     "%", "$", "€", "£", "mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres", "gallons",
     "seconds", "minutes", "hours", "days", "weeks", "months", "years", "cents", "dollars", "euros", "percent", "degrees",
 )
+#: Keeps windows of unchanged words apart from those of templates.
+UNCHANGED = np.uint64(0x5BD1E9955BD1E995)
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
@@ -36,7 +41,8 @@ def template_windows(texts: pa.Array, units: np.ndarray) -> dict[str, np.ndarray
     """All windows of some texts: text number, position in the text, hash, and slot values.
 
     `values` has a column per word of the window: the hash of what a placeholder stands for,
-    or 0 for an ordinary word.
+    or 0 for an ordinary word. Windows of templates come first, then, marked `unchanged`, all
+    windows once more with the words as they are.
     """
     words = Words(texts)
     n, text, data = len(words.hashes), words.text_of_word(), words.data
@@ -56,13 +62,24 @@ def template_windows(texts: pa.Array, units: np.ndarray) -> dict[str, np.ndarray
     tokens, values = np.where(slot, kind, bare), np.where(slot, bare, np.uint64(0))
     at = np.arange(max(n - WINDOW_WORDS + 1, 0))
     at = at[text[at] == text[at + WINDOW_WORDS - 1]]
-    ordinary = np.concatenate([[0], np.cumsum(~slot)])
+    every, ordinary = at, np.concatenate([[0], np.cumsum(~slot)])
     at = at[ordinary[at + WINDOW_WORDS] - ordinary[at] >= ORDINARY_WORDS]
+    columns = values[at[:, None] + np.arange(WINDOW_WORDS)] if len(at) else np.zeros((0, WINDOW_WORDS), np.uint64)
+    both = np.concatenate([at, every])
+    return {
+        "text": text[both],
+        "position": both - words.offsets[:-1][text[both]],
+        "window": np.concatenate([_hashed(tokens, at), _hashed(bare, every) ^ UNCHANGED]),
+        "values": np.concatenate([columns, np.zeros((len(every), WINDOW_WORDS), np.uint64)]),
+        "unchanged": np.arange(len(both)) >= len(at),
+    }
+
+
+def _hashed(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
     total = np.zeros(len(at), dtype=np.uint64)
     for k in range(WINDOW_WORDS):
         total = total * np.uint64(BASE) + tokens[at + k]
-    columns = values[at[:, None] + np.arange(WINDOW_WORDS)] if len(at) else np.zeros((0, WINDOW_WORDS), np.uint64)
-    return {"text": text[at], "position": at - words.offsets[:-1][text[at]], "window": mix(total), "values": columns}
+    return mix(total)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -70,15 +87,20 @@ def _unit_hashes() -> np.ndarray:
 
 
 def _windows(texts: DataFrame, key: str, kind: str, bits: np.ndarray | None = None) -> DataFrame:
-    """(key, position, window, values) of column `text`; only windows in the filter, if given."""
+    """(key, position, window, values) of column `text`.
+
+    With a filter, all windows in it; without, those to find a text by: of unchanged words only
+    where it has no others.
+    """
     units = _unit_hashes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_chunks(whole, "text"):
                 found = template_windows(batch.column("text"), units)
-                keep = slice(None)
-                if bits is not None:
+                if bits is None:
+                    keep = np.flatnonzero(~found["unchanged"] | ~np.isin(found["text"], found["text"][~found["unchanged"]]))
+                else:
                     keep = np.flatnonzero(may_hold(bits, found["window"]))
                 values = found["values"][keep].view(np.int64)
                 cuts = pa.array(np.arange(len(values) + 1) * WINDOW_WORDS, pa.int32())
