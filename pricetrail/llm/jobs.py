@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.llm import quality
 from pricetrail.llm.decontaminate import contamination_report
+from pricetrail.llm.filter_audit import filter_audit
 from pricetrail.llm.line_templates import drop_recurring_lines
 from pricetrail.llm.near_duplicates import near_duplicates
 from pricetrail.llm.passages import repeated_passages
 from pricetrail.llm.pieces import encode_pieces
 from pricetrail.llm.secrets import secret_report
+from pricetrail.llm.spelling import spelling_variants
+from pricetrail.llm.token_counts import token_counts
 from pricetrail.llm.token_files import store_tokens
 from pricetrail.llm.vector_links import vector_links
 
@@ -72,3 +75,18 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Long passages that several documents share."""
     return repeated_passages(table(spark, folder, "documents"))
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, and whether it exceeds the limit."""
+    return token_counts(table(spark, folder, "documents"), tokenizer_path("byte_bpe_50k.json"))
+
+
+def document_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of the documents with the words that they misspell."""
+    return spelling_variants(table(spark, folder, "documents"))
+
+
+def document_filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each quality filter removes from each source, in every order of the filters."""
+    return filter_audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
