@@ -14,14 +14,15 @@ from pricetrail.functions.parsing import (
     parse_decimal_comma,
     strip_suffix,
 )
-from pricetrail.functions.stats import exact_mean, exact_sum
+from pricetrail.functions.stats import combined_mean, exact_mean, mean_parts
 from pricetrail.functions.text import collapse_spaces, digits_only, normalize_spelling, strip_accents
 
 __all__ = [
     "collapse_spaces",
     "digits_only",
+    "combined_mean",
     "exact_mean",
-    "exact_sum",
+    "mean_parts",
     "file_half_year",
     "half_year",
     "is_unparseable",

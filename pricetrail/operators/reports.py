@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.calendar import half_year, week_start
-from pricetrail.functions.stats import exact_difference, exact_mean, exact_sum, ratio_of_sums
+from pricetrail.functions.stats import combined_mean, exact_difference, exact_mean, mean_parts
 from pricetrail.functions.text import normalize_spelling
 from pricetrail.profile import ETHANOL, ETHANOL_PARITY, GASOLINE, PRODUCTS, STATES, UNBRANDED
 from pricetrail.workspace import join_groups
@@ -238,28 +238,23 @@ def station_premium_vs_state(typed: DataFrame) -> DataFrame:
     """Each station's monthly mean price per product relative to its state's mean."""
     rows = _priced(typed).where(F.col("station_id").isNotNull())
     keys = [F.year(_day()).alias("year"), F.month(_day()).alias("month"), "state", "product"]
-    per_station = rows.groupBy(*keys, "station_id").agg(
-        exact_sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
-    )
+    per_station = rows.groupBy(*keys, "station_id").agg(mean_parts(_price()).alias("_parts"))
     market = Window.partitionBy("year", "month", "state", "product")
-    state_avg = ratio_of_sums(F.sum("_sum").over(market), F.sum("_n").over(market))
-    out = per_station.withColumns({"station_avg": ratio_of_sums(F.col("_sum"), F.col("_n")), "state_avg": state_avg})
+    out = per_station.withColumns({"station_avg": combined_mean("_parts"), "state_avg": combined_mean("_parts", market)})
     premium = F.when(F.col("state_avg") != 0, 100.0 * (F.col("station_avg") / F.col("state_avg") - 1))
-    return out.withColumn("premium_pct", premium).drop("_sum", "_n")
+    return out.withColumn("premium_pct", premium).drop("_parts")
 
 
 def rolling_4_week_avg_price(typed: DataFrame, weeks: int = 4) -> DataFrame:
     """Mean price over each week and the `weeks - 1` calendar weeks before it."""
     rows = _priced(typed).where(F.col("product").isin(*PRODUCTS))
-    weekly = rows.groupBy(week_start(_day()).alias("week"), "product").agg(
-        exact_sum(_price()).alias("_sum"), F.count(F.lit(1)).alias("_n")
-    )
+    weekly = rows.groupBy(week_start(_day()).alias("week"), "product").agg(mean_parts(_price()).alias("_parts"))
     span = Window.partitionBy("product").orderBy(F.unix_date("week")).rangeBetween(-7 * (weeks - 1), 0)
     return weekly.select(
         "week",
         "product",
-        F.sum("_n").over(span).alias("rows"),
-        ratio_of_sums(F.sum("_sum").over(span), F.sum("_n").over(span)).alias("rolling_avg"),
+        F.sum("_parts.n").over(span).alias("rows"),
+        combined_mean("_parts", span).alias("rolling_avg"),
     )
 
 

@@ -7,9 +7,11 @@ import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import parse_day_first_date, parse_decimal_comma
+from pricetrail.functions.stats import combined_mean, exact_mean, mean_parts
 from pricetrail.functions.text import normalize_spelling
 
 
@@ -69,3 +71,15 @@ def test_spelling_normalization(spark):
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = [r.n for r in df.select(normalize_spelling(F.col("t")).alias("n")).collect()]
     assert got == ["SAO PAULO", "SAO PAULO", "SAO PAULO", "JOAO PESSOA", "\u0132SSEL"]
+
+
+def test_means_built_from_parts_equal_direct_means(spark):
+    prices = {"short": [4.0, 4.599, None], "large": [4.0, 1e20], "odd": [4.0, float("nan")], "none": [None]}
+    rows = [(k, i % 2, v) for k, values in prices.items() for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "kind string, part int, price double")
+    direct = {r.kind: str(r.mean) for r in df.groupBy("kind").agg(exact_mean(F.col("price")).alias("mean")).collect()}
+    parts = df.groupBy("kind", "part").agg(mean_parts(F.col("price")).alias("sums"))
+    combined = parts.select("kind", combined_mean("sums", Window.partitionBy("kind")).alias("mean"), combined_mean("sums").alias("own"))
+    got = combined.collect()
+    assert {r.kind: str(r.mean) for r in got} == direct and direct["large"] == "5e+19" and direct["odd"] == "nan"
+    assert {r.own for r in got if r.kind == "large"} == {4.0, 1e20}
