@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.calendar import week_start, year_start
+from pricetrail.functions.calendar import month_start, week_start, year_start
 from pricetrail.profile import DEFAULT_BRANDS, PRODUCTS, STATES
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
@@ -64,3 +64,32 @@ def audit_sample(raw: DataFrame, k: int = 20, seed: int = 7) -> DataFrame:
     order = Window.partitionBy("state", "product").orderBy("_draw")
     picked = keyed.withColumn("_pick", F.row_number().over(order)).where(F.col("_pick") <= k)
     return picked.select(*rows.columns)
+
+
+#: Of the sketches kept by month: a standard error of 0.8% with at most 16 KB each.
+SKETCH_SIZE = 14
+
+
+def station_summaries(typed: DataFrame) -> DataFrame:
+    """One mergeable sketch of the surveyed stations per state and month."""
+    rows = typed.select("state", month_start(F.col("collected_on")).alias("month"), "station_id").dropna(subset=["month", "station_id"])
+    return rows.groupBy("state", "month").agg(F.hll_sketch_agg("station_id", F.lit(SKETCH_SIZE)).alias("stations"))
+
+
+def stations_in_periods(summaries: DataFrame) -> DataFrame:
+    """Distinct stations of every range of months of a state, from the monthly sketches alone.
+
+    From each first month on, the sketches are merged month by month; the work is bounded by the
+    calendar, however many stations there are.
+    """
+    months = summaries.groupBy("state").agg(F.sort_array(F.collect_list(F.struct("month", "stations"))).alias("months"))
+    ranges = months.select("state", "months", F.explode(F.sequence(F.lit(1), F.size("months"))).alias("first"))
+    rest = F.slice("months", F.col("first") + 1, F.size("months"))
+    start = F.array(F.element_at("months", F.col("first")))
+
+    def merged(done: Column, month: Column) -> Column:
+        union = F.hll_union(F.element_at(done, -1)["stations"], month["stations"])
+        return F.concat(done, F.array(F.struct(month["month"].alias("month"), union.alias("stations"))))
+
+    periods = ranges.select("state", F.element_at("months", F.col("first"))["month"].alias("from_month"), F.inline(F.aggregate(rest, start, merged)))
+    return periods.select("state", "from_month", F.col("month").alias("to_month"), F.hll_sketch_estimate("stations").cast("double").alias("stations_est"))

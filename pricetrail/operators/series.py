@@ -158,6 +158,19 @@ def station_versions(typed: DataFrame) -> DataFrame:
     )
 
 
+def observations_as_of(typed: DataFrame, as_of: str) -> DataFrame:
+    """All observations under the attributes that their stations had on one day.
+
+    These are those of the station's last surveyed day up to then, as in `station_versions`;
+    NULL for a station first surveyed later. One row per station is joined, broadcast if that
+    is little, so a busy tax id needs no task of its own.
+    """
+    attributes = [c for c in STATION_COLUMNS if c != STATION_KEY]
+    known = typed.where(F.col(STATION_KEY).isNotNull() & (F.col(DATE_COLUMN) <= F.lit(as_of).cast("date")))
+    rows = typed.select(STATION_KEY, "product", DATE_COLUMN, "sale_price", "purchase_price", "unit")
+    return join_groups(rows, latest_per_key(known), [STATION_KEY], max_broadcast_rows=100_000).select(*rows.columns, *attributes)
+
+
 def merged_station_history(silver: DataFrame, clusters: DataFrame) -> DataFrame:
     """Price history in which all tax ids of one outlet cluster are one station, `outlet_id`.
 

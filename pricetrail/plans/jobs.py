@@ -12,11 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.parsing import strip_suffix
-from pricetrail.operators import dashboard, deliveries, diagnostics, estimates, graph, models, quality, reports, series
+from pricetrail.operators import (
+    dashboard,
+    deliveries,
+    dependencies,
+    diagnostics,
+    estimates,
+    graph,
+    levels,
+    linkage,
+    models,
+    movements,
+    quality,
+    reports,
+    revisions,
+    series,
+)
 from pricetrail.operators.merge import merge_batches as merge_files
+from pricetrail.operators.merge import reload_file
 from pricetrail.operators.silver import history_schema, silver_schema, to_silver, typed_observations
+from pricetrail.plans import pipeline, upkeep
 from pricetrail.plans.warehouse_panels import panel_rows
-from pricetrail.profile import BATCH, DEFAULT_BRANDS, DEFAULT_PRODUCTS, SOURCE_FILE
+from pricetrail.profile import BATCH, DEFAULT_BRANDS, DEFAULT_DATE_RANGE, DEFAULT_PRODUCTS, SOURCE_FILE
 from pricetrail.sinks.files import overwrite_partitions, overwrite_table
 from pricetrail.sinks.warehouse import HISTORY_SCHEMA, STATION_SCHEMA, conform, publish_table, read_warehouse
 from pricetrail.sources import tables
@@ -105,6 +122,26 @@ def partition_reload(spark: SparkSession, folder: str, file_name: str = RELOAD_F
     return spark.read.schema(silver_schema()).parquet(path)
 
 
+def history_delta_refresh(spark: SparkSession, folder: str, file_name: str = RELOAD_FILE) -> DataFrame:
+    """Stores history over merged silver, delivers one file again, and updates only the series it changed."""
+    base = run_folder(spark, "delta")
+    silver, history = f"{base}/silver", f"{base}/history"
+    overwrite_partitions(merge_batches(spark, folder), silver)
+    overwrite_partitions(series.price_history(spark.read.schema(silver_schema()).parquet(silver)), history)
+    raw = raw_rows(spark, folder).where(F.col(SOURCE_FILE) == file_name)
+    upkeep.deliver_again(spark, to_silver(raw), silver, history)
+    return spark.read.schema(history_schema()).parquet(history)
+
+
+def published_figure_revisions(spark: SparkSession, folder: str, file_name: str = RELOAD_FILE) -> DataFrame:
+    """Dashboard figures that change when one file is delivered again, before and after."""
+    path = f"{run_folder(spark, 'revisions')}/silver"
+    overwrite_partitions(merge_batches(spark, folder), path)
+    before = spark.read.schema(silver_schema()).parquet(path)
+    raw = raw_rows(spark, folder).where(F.col(SOURCE_FILE) == file_name)
+    return revisions.figure_revisions(before, reload_file(before, to_silver(raw)))
+
+
 def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Rows of the first member of each ZIP delivery, bound by its header."""
     return read_zipped(tables.archives(spark, folder))
@@ -437,24 +474,28 @@ def purchase_price_imputation(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- whole runs
 
 
+def _refresh(spark: SparkSession, folder: str, base: str) -> tuple[pipeline.Layout, pipeline.Warehouse]:
+    layout, warehouse = pipeline.Layout(base), pipeline.Warehouse(path=f"{base}/warehouse")
+    bronze = bronze_rows(spark, folder).drop(SOURCE_FILE).unionByName(zip_csv_scan(spark, folder))
+    headers = file_headers(spark, folder)
+    manifest = tables.manifest(spark, folder)
+    pipeline.run(spark, bronze, manifest, suite(spark, folder), layout, warehouse, headers=headers, batches=headers.select(BATCH))
+    return layout, warehouse
+
+
 def full_refresh_run(spark: SparkSession, folder: str) -> DataFrame:
     """Validates every landed file (archives included), builds silver and gold once,
     publishes both warehouse tables, and returns the published history."""
-    from pricetrail.plans import pipeline
+    _, warehouse = _refresh(spark, folder, run_folder(spark, "refresh"))
+    return warehouse.read(spark, warehouse.history_table, HISTORY_SCHEMA)
 
-    base = run_folder(spark, "refresh")
-    bronze = bronze_rows(spark, folder).drop(SOURCE_FILE).unionByName(zip_csv_scan(spark, folder))
-    headers = file_headers(spark, folder)
-    return pipeline.run(
-        spark,
-        bronze,
-        tables.manifest(spark, folder),
-        suite(spark, folder),
-        pipeline.Layout(base),
-        pipeline.Warehouse(path=f"{base}/warehouse"),
-        headers=headers,
-        batches=headers.select(BATCH),
-    )
+
+def file_withdrawal(spark: SparkSession, folder: str, file_name: str = RELOAD_FILE) -> DataFrame:
+    """Runs the whole batch, withdraws one faulty file from every table, and returns the published history."""
+    layout, warehouse = _refresh(spark, folder, run_folder(spark, "withdrawal"))
+    batch = file_name.removesuffix(".csv")
+    upkeep.withdraw_file(spark, batch, tables.manifest(spark, folder), layout, warehouse)
+    return warehouse.read(spark, warehouse.history_table, HISTORY_SCHEMA)
 
 
 def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -556,3 +597,52 @@ def city_price_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def station_price_volatility(spark: SparkSession, folder: str) -> DataFrame:
     """How often and how much each station's price moves per month."""
     return reports.station_price_volatility(history_rows(spark, folder))
+
+
+def observations_as_of(spark: SparkSession, folder: str, as_of: str = DEFAULT_DATE_RANGE[0]) -> DataFrame:
+    """All observations under the attributes that their stations had on one day."""
+    return series.observations_as_of(typed_rows(spark, folder), as_of)
+
+
+def stations_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores one sketch per state and month, and answers every range of months from them."""
+    path = f"{run_folder(spark, 'periods')}/station_summaries"
+    overwrite_table(estimates.station_summaries(typed_rows(spark, folder)), path)
+    return estimates.stations_in_periods(spark.read.parquet(path))
+
+
+def station_record_linkage(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of station records that mean one outlet although their spelling differs."""
+    return linkage.linked_stations(station_rows(spark, folder))
+
+
+def price_regime_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of weeks in which a state's price level stayed about the same."""
+    return levels.price_regime_changes(typed_rows(spark, folder))
+
+
+def price_spell_survival(spark: SparkSession, folder: str) -> DataFrame:
+    """How long prices stay unchanged, unfinished spells counted."""
+    return movements.price_spell_survival(typed_rows(spark, folder))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores the columns that nearly determine others, and returns the values that break the rule."""
+    found, broken = dependencies.nearly_determined(dependencies.pair_counts(raw_rows(spark, folder)))
+    overwrite_table(found, f"{run_folder(spark, 'dependencies')}/dependencies")
+    return broken
+
+
+def price_cycles(spark: SparkSession, folder: str) -> DataFrame:
+    """The regular interval at which each city's prices rise and fall."""
+    return levels.price_cycles(typed_rows(spark, folder))
+
+
+def local_rivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Each station's price against those of its nearest competitors."""
+    return movements.local_rivals(typed_rows(spark, folder), station_rows(spark, folder))
+
+
+def price_change_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly changes of the mean price, split into price changes and changes of the sample."""
+    return movements.price_change_decomposition(typed_rows(spark, folder))

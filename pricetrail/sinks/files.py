@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from pricetrail.profile import PARTITION_COLUMNS
+from pricetrail.workspace import path_exists
+
+#: Folder value of a partition key that is NULL.
+HIVE_NULL = "__HIVE_DEFAULT_PARTITION__"
 
 
 def overwrite_partitions(
@@ -33,6 +37,16 @@ def overwrite_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def clear_partition(like: DataFrame, path: str, keys: Mapping[str, object]) -> None:
+    """Leaves one partition of a table without rows; `like` gives the table's columns.
+
+    Replacing partitions only reaches those that have new rows, so an empty one is written.
+    """
+    folder = "/".join([path, *(f"{k}={HIVE_NULL if v is None else v}" for k, v in keys.items())])
+    if path_exists(like.sparkSession, folder):
+        overwrite_table(like.drop(*keys).limit(0), folder)
+
+
 def append_table(df: DataFrame, path: str, partition_cols: Sequence[str] = ()) -> None:
     writer = df.write.mode("append")
     if partition_cols:
