@@ -22,6 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.llm.hashfilter import filter_bits, may_hold
 from pricetrail.llm.near_duplicates import alike_by_signature
 from pricetrail.llm.wordhash import BASE, Words, mix, text_chunks
 from pricetrail.workspace import python_workers_import_package, shared_root
@@ -121,13 +122,16 @@ def drop_recurring_lines(docs: DataFrame, limits: Limits | None = None) -> DataF
     """
     limits = limits or Limits()
     recurring = recurring_lines(docs, limits).checkpoint()
+    leaves = filter_bits(recurring.select("leaf").distinct(), "leaf")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_chunks(whole, "text"):
                 lines = parse_lines(batch.column("text"), limits.leading)
-                own = pc.take(batch.column("content"), pa.array(lines["text"]))
-                yield pa.record_batch({"content": own, "leaf": lines["leaf"], "slots": lines["slots"], "line": lines["line"]})
+                use = pa.array(np.flatnonzero(may_hold(leaves, lines["leaf"].view(np.uint64))))
+                own = pc.take(batch.column("content"), pa.array(lines["text"]).take(use))
+                columns = {name: pa.array(lines[name]).take(use) for name in ("leaf", "slots", "line")}
+                yield pa.record_batch({"content": own, **columns})
 
     content = F.unhex(F.sha2("text", 256))
     texts = docs.select("text", content.alias("content")).where("text is not null")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.llm.components import components
 from pricetrail.llm.groups import in_blocks, map_groups
+from pricetrail.llm.hashfilter import filter_bits, may_hold
 from pricetrail.llm.wordhash import Words, mix, text_chunks
 from pricetrail.workspace import python_workers_import_package, shared_root
 
@@ -109,14 +110,25 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for batch in text_chunks(whole, "text"):
-            nodes, sets = batch.column("node").to_pylist(), distinct_sets(batch.column("text"))
-            kept = [(n, s.tobytes()) for n, s in zip(nodes, sets, strict=True) if len(s) and fingerprint(s) == n]
-            yield pa.record_batch(
-                {"node": pa.array([n for n, _ in kept], pa.binary()), "shingles": pa.array([s for _, s in kept], pa.binary())}
-            )
+def _full_sets(wanted: np.ndarray):
+    """The sets whose fingerprint may be wanted, each once in a batch."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in text_chunks(whole, "text"):
+                found = {fingerprint(s): s for s in distinct_sets(batch.column("text")) if len(s)}
+                marks = np.array([marks_of(node) for node in found], dtype=np.uint64)
+                kept = [n for n, use in zip(found, may_hold(wanted, marks), strict=True) if use]
+                yield pa.record_batch(
+                    {"node": pa.array(kept, pa.binary()), "shingles": pa.array([found[n].tobytes() for n in kept], pa.binary())}
+                )
+
+    return run
+
+
+def marks_of(node: bytes) -> int:
+    """64 bits of a fingerprint, by which a filter knows it."""
+    return int.from_bytes(node[:8], "big")
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
@@ -253,9 +265,11 @@ def grouped(docs: DataFrame, percent: int = PERCENT, miss: float = MISS) -> Data
     source = docs.select("doc_id", "text")
     profiles, nodes, shared, stars = _candidates(source)
 
-    wanted = nodes.select("doc_id", "node").join(shared.select("node").distinct(), "node")
-    texts = source.join(wanted.withColumnRenamed("doc_id", "_id"), F.col("doc_id").eqNullSafe(F.col("_id")))
-    sets = texts.select("node", "text").mapInArrow(_full_sets, "node binary, shingles binary").dropDuplicates(["node"]).checkpoint()
+    # Sets are made again from the texts where they are; texts do not travel.
+    wanted = shared.select("node").distinct()
+    mark = F.conv(F.hex(F.substring("node", 1, 8)), 16, -10).cast("long").alias("mark")
+    found = source.select("text").mapInArrow(_full_sets(filter_bits(wanted.select(mark).distinct(), "mark")), "node binary, shingles binary")
+    sets = found.dropDuplicates(["node"]).join(wanted, "node", "left_semi").checkpoint()
     sketches = nodes.select("node", "signature")
 
     links = _confirmed(_plausible(stars, sketches, percent, miss), sets, percent).checkpoint()
