@@ -7,8 +7,9 @@ document, and an alignment counts only if every value of the item is replaced by
 same value throughout. A document is contaminated by an item when enough of the item's
 windows are found.
 
-Items of hardly anything but numbers, names and units have no template to tell them by. They
-are found word for word, by windows of their unchanged words.
+Items of hardly anything but numbers, names and units have no template to tell them by, nor
+have those shorter than a window. They are found word for word, by windows of their unchanged
+words.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from pricetrail.workspace import python_workers_import_package, shared_root
 WINDOW_WORDS = 5
 #: Ordinary words a window needs; the others may be placeholders.
 ORDINARY_WORDS = 3
+#: Sizes of items too short for a window, found as a whole. One or two words are no sign of a benchmark.
+SHORT_ITEMS = (3, 4)
 SHARE = 0.5
 UNITS = (
     "%", "$", "€", "£", "mm", "cm", "m", "km", "inches", "feet", "miles", "mg", "g", "kg", "pounds", "ml", "l", "litres", "gallons",
@@ -37,12 +40,13 @@ UNCHANGED = np.uint64(0x5BD1E9955BD1E995)
 NUMBER, NAME, UNIT = np.uint64(1), np.uint64(2), np.uint64(3)
 
 
-def template_windows(texts: pa.Array, units: np.ndarray) -> dict[str, np.ndarray]:
+def template_windows(texts: pa.Array, units: np.ndarray, short: tuple[int, ...] = (), whole: bool = False) -> dict[str, np.ndarray]:
     """All windows of some texts: text number, position in the text, hash, and slot values.
 
     `values` has a column per word of the window: the hash of what a placeholder stands for,
     or 0 for an ordinary word. Windows of templates come first, then, marked `unchanged`, all
-    windows once more with the words as they are.
+    windows once more with the words as they are, and those of the sizes in `short`; if `whole`,
+    only where they are the whole text.
     """
     words = Words(texts)
     n, text, data = len(words.hashes), words.text_of_word(), words.data
@@ -65,19 +69,27 @@ def template_windows(texts: pa.Array, units: np.ndarray) -> dict[str, np.ndarray
     every, ordinary = at, np.concatenate([[0], np.cumsum(~slot)])
     at = at[ordinary[at + WINDOW_WORDS] - ordinary[at] >= ORDINARY_WORDS]
     columns = values[at[:, None] + np.arange(WINDOW_WORDS)] if len(at) else np.zeros((0, WINDOW_WORDS), np.uint64)
-    both = np.concatenate([at, every])
+    places, hashes = [at, every], [_hashed(tokens, at), _hashed(bare, every) ^ UNCHANGED]
+    for size in short:
+        some = np.arange(max(n - size + 1, 0))
+        some = some[text[some] == text[some + size - 1]]
+        if whole:
+            some = some[np.diff(words.offsets)[text[some]] == size]
+        places.append(some)
+        hashes.append(_hashed(bare, some, size) ^ UNCHANGED ^ np.uint64(size))
+    every = np.concatenate(places)
     return {
-        "text": text[both],
-        "position": both - words.offsets[:-1][text[both]],
-        "window": np.concatenate([_hashed(tokens, at), _hashed(bare, every) ^ UNCHANGED]),
-        "values": np.concatenate([columns, np.zeros((len(every), WINDOW_WORDS), np.uint64)]),
-        "unchanged": np.arange(len(both)) >= len(at),
+        "text": text[every],
+        "position": every - words.offsets[:-1][text[every]],
+        "window": np.concatenate(hashes),
+        "values": np.concatenate([columns, np.zeros((len(every) - len(at), WINDOW_WORDS), np.uint64)]),
+        "unchanged": np.arange(len(every)) >= len(at),
     }
 
 
-def _hashed(tokens: np.ndarray, at: np.ndarray) -> np.ndarray:
+def _hashed(tokens: np.ndarray, at: np.ndarray, size: int = WINDOW_WORDS) -> np.ndarray:
     total = np.zeros(len(at), dtype=np.uint64)
-    for k in range(WINDOW_WORDS):
+    for k in range(size):
         total = total * np.uint64(BASE) + tokens[at + k]
     return mix(total)
 
@@ -86,7 +98,7 @@ def _unit_hashes() -> np.ndarray:
     return np.sort(Words(pa.array([" ".join(UNITS)])).hashes)
 
 
-def _windows(texts: DataFrame, key: str, kind: str, bits: np.ndarray | None = None) -> DataFrame:
+def _windows(texts: DataFrame, key: str, kind: str, bits: np.ndarray | None = None, short: tuple[int, ...] = SHORT_ITEMS) -> DataFrame:
     """(key, position, window, values) of column `text`.
 
     With a filter, all windows in it; without, those to find a text by: of unchanged words only
@@ -97,7 +109,7 @@ def _windows(texts: DataFrame, key: str, kind: str, bits: np.ndarray | None = No
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in text_chunks(whole, "text"):
-                found = template_windows(batch.column("text"), units)
+                found = template_windows(batch.column("text"), units, short, whole=bits is None)
                 if bits is None:
                     keep = np.flatnonzero(~found["unchanged"] | ~np.isin(found["text"], found["text"][~found["unchanged"]]))
                 else:
@@ -121,16 +133,18 @@ def contaminated_texts(docs: DataFrame, benchmark: DataFrame, share: float = SHA
 
     content (SHA-256 of the text), item_id, share of the item's windows found, and same_values:
     whether the item stands there with its own numbers, names and units. Null and empty texts,
-    and items of fewer than five words, match nothing.
+    and items of one or two words, match nothing; items of three or four are found word for word.
     """
     spark = docs.sparkSession
     shared_root(spark)
     python_workers_import_package(spark)
     items = benchmark.select("item_id", "text").where("item_id is not null").distinct()
+    words = F.size(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""))
+    short = tuple(r[0] for r in items.select(words).where(words.isin(*SHORT_ITEMS)).distinct().collect())
     items = _windows(items, "item_id", benchmark.schema["item_id"].dataType.simpleString()).checkpoint()
     sizes = items.groupBy("item_id").agg(F.count_distinct("window").alias("size"))
     texts = docs.select("text", content_address().alias("content")).where("text is not null")
-    found = _windows(texts, "content", "binary", filter_bits(items.select("window").distinct(), "window"))
+    found = _windows(texts, "content", "binary", filter_bits(items.select("window").distinct(), "window"), short)
     item_side = items.select("item_id", "window", F.col("position").alias("item_position"), F.col("values").alias("item_values"))
     matched = found.join(item_side, "window").withColumn("shift", F.col("position") - F.col("item_position"))
     pairs = F.filter(F.arrays_zip("item_values", "values"), lambda p: p["item_values"] != 0)

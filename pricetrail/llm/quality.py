@@ -99,6 +99,8 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, trusted: int, rounds:
     The labeller in column `trusted`, a person, starts out as right in 999 of 1,000 cases, which
     weighs as much as all its votes.
     """
+    if not len(patterns):
+        return np.zeros(0)
     votes = np.stack([(patterns == v) for v in (0, 1)], axis=2).astype(float)
     fault = np.where(votes[:, :, 1].sum(axis=1) > 0, 0.8, 0.05)
     prior = np.tile(np.array([[8.0, 2.0], [2.0, 8.0]])[:, None, :], (1, patterns.shape[1], 1))

@@ -37,6 +37,8 @@ RULES = (
     Rule("hex", "1", r"[0-9a-f]{32,}", 0, 32),
 )
 
+BLOCK = 200
+
 
 def rule_spans(text: Column, rule: Rule) -> Column:
     """Array of (start, end) in characters, end exclusive, of the rule's matches.
@@ -55,7 +57,7 @@ def rule_spans(text: Column, rule: Rule) -> Column:
             (F.char_length(F.regexp_extract(match, rule.pattern, rule.group)) >= rule.least).alias("long"),
         ),
     )
-    empty = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<struct<start int, end int>>)").alias("spans"))
+    none = F.expr("cast(array() as array<struct<start int, end int>>)")
 
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + piece["gap"]
@@ -63,8 +65,18 @@ def rule_spans(text: Column, rule: Rule) -> Column:
         span = F.array(F.struct(start.alias("start"), end.alias("end")))
         return F.struct(end.alias("at"), F.when(piece["long"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-    scanned = F.aggregate(pieces, empty, add, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), scanned).otherwise(empty["spans"])
+    def scanned(pieces: Column) -> Column:
+        def add_block(done: Column, block: Column) -> Column:
+            start = F.struct(F.element_at(done, -1)["at"].alias("at"), none.alias("spans"))
+            return F.concat(done, F.array(F.aggregate(F.slice(pieces, block * BLOCK + 1, BLOCK), start, add)))
+
+        # Adding to an array copies it, so spans are gathered in blocks.
+        blocks = F.sequence(F.lit(0), F.floor(F.size(pieces) / BLOCK).cast("int"))
+        first = F.array(F.struct(F.lit(0).alias("at"), none.alias("spans")))
+        return F.aggregate(blocks, first, add_block, lambda done: F.flatten(F.transform(done, lambda block: block["spans"])))
+
+    # As a lambda's argument the pieces are worked out once, not for every block.
+    return F.when(text.rlike(rule.pattern), F.transform(F.array(pieces), scanned)[0]).otherwise(none)
 
 
 def scan_unseen(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
