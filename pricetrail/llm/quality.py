@@ -118,14 +118,14 @@ def label_model(patterns: np.ndarray, counts: np.ndarray, trusted: int, rounds:
     return fault
 
 
-def _parts(packed: list[bytes], docs: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _parts(packed: pa.ChunkedArray, docs: int = 500) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """(document number, feature) pairs of a few documents at a time, to bound memory."""
     for at in range(0, len(packed), docs):
-        some = packed[at : at + docs]
+        some = packed.slice(at, docs).to_pylist()
         yield np.repeat(np.arange(at, at + len(some), dtype=np.int32), [len(x) // 4 for x in some]), np.frombuffer(b"".join(some), "<i4")
 
 
-def train_scorer(packed: list[bytes], target: np.ndarray, rounds: int = 400) -> Scorer:
+def train_scorer(packed: pa.ChunkedArray, target: np.ndarray, rounds: int = 400) -> Scorer:
     """Logistic regression on the features that tell the classes apart.
 
     `packed` has the distinct features of each document as 32-bit integers, `target` its
@@ -221,7 +221,7 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) ->
 
     schema = ", ".join(f"{v} byte" for v in _text_vote_order([*JUNK_VOTES, *ABUSE_VOTES])) + ", junk_person byte, abuse_person byte, features binary"
     rows = training.select("text", "junk_person", "abuse_person").mapInArrow(run, schema).toArrow()
-    packed, rows = rows.column("features").to_pylist(), rows.drop_columns("features")
+    packed, rows = rows.column("features"), rows.drop_columns("features")
     scorers = {}
     for fault, names in columns.items():
         patterns = counted.groupby(names, as_index=False)["count"].sum()
@@ -230,6 +230,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = TRAINING_DOCUMENTS) ->
         known = dict(zip(map(tuple, patterns[names].to_numpy().tolist()), posterior.tolist(), strict=True))
         own = zip(*(rows.column(c).to_pylist() for c in names), strict=True)
         scorers[fault] = train_scorer(packed, np.array([known[v] for v in own]))
+    del packed
+    pa.default_memory_pool().release_unused()
     return scorers
 
 
