@@ -7,7 +7,7 @@ goes to the shared checkpoint folder, so a lost executor costs one step at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.workspace import shared_root
@@ -19,6 +19,15 @@ def _state(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count(F.lit(1)), total).first())
 
 
+def _drop_finished_work(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle files of earlier steps.
+
+    It does so once the driver's JVM has collected the plans that made them, which a driver with
+    little to do may put off while the executors' disks fill.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) for every node with a link; component is its smallest reachable node.
 
@@ -47,5 +56,6 @@ def components(links: DataFrame) -> DataFrame:
         before, state = state, _state(down)
         if state == before:
             break
+    _drop_finished_work(links.sparkSession)
     roots = down.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct()
     return down.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)
