@@ -2,9 +2,10 @@
 
 Directions come from random product codes: a vector is cut in two halves, and every pair of a
 codeword for the first and one for the second half is a direction. Each vector is filed under
-the few directions of each code that it scores highest on; the pairs need not be tried one by
+all directions of each code on which it exceeds a threshold; the pairs need not be tried one by
 one, since the scores of the halves add up (Becker et al., "New directions in nearest neighbor
-searching with applications to lattice sieving", SODA 2016). Vectors that share a direction are
+searching with applications to lattice sieving", SODA 2016). As few directions, or none, exceed it
+for many vectors, the best ones are always among them. Vectors that share a direction are
 compared in double precision. Codes are independent, so each further one divides the share of
 links that are missed; as many are used as a stated bound needs.
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,9 @@ from pricetrail.llm.groups import in_blocks, map_groups
 from pricetrail.workspace import python_workers_import_package, shared_root
 
 COSINE = 0.93
-#: Directions of each code that a vector is filed under, and vectors a direction collects on
-#: average where the code is large enough.
-LIST_SIZE, BUCKET_SIZE = 8, 96
+#: Directions of each code that exceed the threshold for the average vector, directions that a
+#: vector is filed under at least, and vectors that a direction collects where the code is large enough.
+EXCEEDING, LIST_SIZE, BUCKET_SIZE = 2, 8, 96
 #: Share of the links just at the least cosine that may be missed; closer ones are missed less.
 MISSED = 0.001
 TRIAL_PAIRS = 8_000
@@ -51,9 +53,22 @@ def _highest(scores: np.ndarray) -> np.ndarray:
     return np.argpartition(-scores, LIST_SIZE - 1, axis=1)[:, :LIST_SIZE]
 
 
-def directions(unit: np.ndarray, codewords: int, codes: int) -> np.ndarray:
-    """A row for each unit vector: the numbers of its best directions in all codes."""
-    out = []
+def _exceeding(a: np.ndarray, b: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and directions whose two scores add up to `least` or more."""
+    row, i = np.nonzero(a >= least - b.max(axis=1, keepdims=True))
+    other, j = np.nonzero(b >= least - a.max(axis=1, keepdims=True))
+    partners = np.bincount(other, minlength=len(b))
+    first, n = (np.cumsum(partners) - partners)[row], partners[row]
+    row, i, place = np.repeat(row, n), np.repeat(i, n), np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    j = j[np.repeat(first, n) + place]
+    use = a[row, i] + b[row, j] >= least
+    return row[use], i[use] * b.shape[1] + j[use]
+
+
+def directions(unit: np.ndarray, codewords: int, codes: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, direction) of all codes for unit vectors, in ascending order."""
+    least, every = NormalDist().inv_cdf(1 - EXCEEDING / codewords**2), codes * codewords**2
+    keys = []
     for number in range(codes):
         first, second = code(unit.shape[1], codewords, number)
         a, b = unit @ first, unit @ second
@@ -61,8 +76,9 @@ def directions(unit: np.ndarray, codewords: int, codes: int) -> np.ndarray:
         sums = np.take_along_axis(a, i, 1)[:, :, None] + np.take_along_axis(b, j, 1)[:, None, :]
         best = _highest(sums.reshape(len(unit), -1))
         pairs = np.take_along_axis(i, best // LIST_SIZE, 1) * codewords + np.take_along_axis(j, best % LIST_SIZE, 1)
-        out.append(pairs + number * codewords**2)
-    return np.concatenate(out, axis=1)
+        row, more = _exceeding(a, b, least)
+        keys += [(np.arange(len(unit))[:, None] * every + pairs + number * codewords**2).ravel(), row * every + more + number * codewords**2]
+    return np.divmod(np.unique(np.concatenate(keys)), every)
 
 
 def pairs_at(cosine: float, dimension: int, n: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -78,8 +94,10 @@ def missed(x: np.ndarray, y: np.ndarray, codewords: int, codes: int) -> int:
     """How many of the pairs share no direction."""
     count = 0
     for at in range(0, len(x), 500):
-        a, b = (directions(v[at : at + 500], codewords, codes) for v in (x, y))
-        count += int((~(a[:, :, None] == b[:, None, :]).any(axis=(1, 2))).sum())
+        (row, a), (other, b) = (directions(v[at : at + 500], codewords, codes) for v in (x, y))
+        every = codes * codewords**2
+        found = np.intersect1d(row * every + a, other * every + b, assume_unique=True) // every
+        count += len(x[at : at + 500]) - len(np.unique(found))
     return count
 
 
@@ -121,13 +139,13 @@ def _listed(codewords: int, codes: dict[int, int]):
                 for at in range(0, rows.num_rows, 1_000):
                     some = rows.slice(at, 1_000)
                     unit = _unit(some.column("vector").to_pylist())
-                    lists = directions(unit, codewords, codes[unit.shape[1]])
-                    cuts = pa.array(np.arange(len(lists) + 1) * lists.shape[1], pa.int32())
+                    row, lists = directions(unit, codewords, codes[unit.shape[1]])
+                    cuts = pa.array(np.searchsorted(row, np.arange(len(unit) + 1)), pa.int32())
                     yield pa.record_batch(
                         {
                             **{c: some.column(c) for c in ("part", "node", "copies", "vector")},
                             "size": pa.array(np.full(some.num_rows, size)),
-                            "directions": pa.ListArray.from_arrays(cuts, pa.array(lists.ravel(), pa.int64())),
+                            "directions": pa.ListArray.from_arrays(cuts, pa.array(lists, pa.int64())),
                         }
                     )
 
@@ -206,7 +224,10 @@ def vector_links(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
         _listed(codewords, codes), "part string, node binary, copies long, vector binary, size long, directions array<long>"
     )
     keys = ["part", "size", "direction"]
-    blocks = in_blocks(listed.withColumn("direction", F.explode("directions")), keys, "node", BLOCK_ROWS)
+    filed = listed.withColumn("direction", F.explode("directions"))
+    # Only the directions before a row's own are looked at again.
+    filed = filed.withColumn("directions", F.filter("directions", lambda other: other < F.col("direction")))
+    blocks = in_blocks(filed, keys, "node", BLOCK_ROWS)
     found = map_groups(blocks, [*keys, "_low", "_high"], _compare(cosine), "node binary, links long, other binary").checkpoint()
     parts = components(found.select(F.col("node").alias("u"), F.col("other").alias("v")))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
