@@ -6,6 +6,11 @@ their leading words. Words with a digit are variable fields from the start. With
 rest of a line falls into a few slots; a slot whose content recurs in the leaf is constant, any
 other is a variable field. A line belongs to a template when most of its slots are constant.
 
+Names and the like recur too, only less often than the words around them. So each line also
+stands for the templates in which its rarest slots are fields: up to two fields of one or two
+neighbouring slots. As ordinary sentences may begin alike, such a template has to recur in many
+more documents.
+
 Templates that recur across documents are dropped. Each counts once per document, however often
 it stands there, and all copies and near copies of a document count as one: they must neither
 turn its own lines into boilerplate nor hide the boilerplate that other documents share.
@@ -19,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.llm.hashfilter import filter_bits, may_hold
@@ -33,12 +38,36 @@ FIELD = np.uint64(0x5DEECE66D)
 
 @dataclass(frozen=True)
 class Limits:
-    """A template is dropped when it occurs in `documents` different documents or more.
-    `leading` words choose the leaf; at least `constant` of a template's slots are constant."""
+    """A template is dropped when it occurs in `documents` different documents or more, and at
+    least `constant` of its slots are constant; or in `many` documents, and at least
+    `framing` of its slots are constant around no more than `fields` fields of up to
+    `field_slots` slots. `leading` words choose the leaf."""
 
     documents: int = 10
     leading: int = 2
     constant: float = 0.8
+    many: int = 100
+    framing: float = 0.6
+    fields: int = 2
+    field_slots: int = 2
+
+
+def _templates(limits: Limits) -> Column:
+    """Templates of a line from its recurring slots (place, slot, n): a struct of the constant
+    slots and the documents that it needs, for each number of its rarest slots left out."""
+    size = F.size("slots")
+
+    def template(least: Column) -> Column:
+        kept = F.filter("recurring", lambda s: s.n >= least)
+        places = F.concat(F.array(F.lit(-1)), kept.place, F.array(size))
+        gaps = F.zip_with(F.slice(places, 2, F.size(kept) + 1), F.slice(places, 1, F.size(kept) + 1), lambda b, a: b - a - 1)
+        framed = (F.size(F.filter(gaps, lambda g: g > 0)) <= limits.fields) & (F.array_max(gaps) <= limits.field_slots)
+        needed = F.when(F.size(kept) >= limits.constant * size, limits.documents).when(
+            framed & (F.size(kept) >= limits.framing * size), limits.many
+        )
+        return F.struct(F.transform(kept, lambda s: F.struct(s.place, s.slot)).alias("constants"), needed.alias("needed"))
+
+    return F.filter(F.transform(F.array_distinct(F.col("recurring.n")), template), lambda t: t.needed.isNotNull())
 
 
 def _fold(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -103,13 +132,21 @@ def recurring_lines(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
     known = busy.groupBy("leaf", "slots").agg(F.count(F.lit(1)).alias("docs"))
     slots = known.select("leaf", "slots", "docs", F.posexplode("slots").alias("place", "slot"))
     constant = slots.groupBy("leaf", "place", "slot").agg(F.sum("docs").alias("n")).where(F.col("n") >= limits.documents)
-    marked = slots.join(constant.drop("n"), ["leaf", "place", "slot"])
-    fixed = marked.groupBy("leaf", "slots").agg(F.sort_array(F.collect_list(F.struct("place", "slot"))).alias("template"))
-    fixed = fixed.where(F.size("template") >= limits.constant * F.size("slots"))
+    marked = slots.join(constant, ["leaf", "place", "slot"])
+    lines = marked.groupBy("leaf", "slots").agg(
+        F.first("docs").alias("docs"), F.sort_array(F.collect_list(F.struct("place", "slot", "n"))).alias("recurring")
+    )
+    lines = lines.where(F.size("recurring") >= min(limits.constant, limits.framing) * F.size("slots"))
+    fixed = lines.select("leaf", "slots", "docs", F.explode(_templates(limits)).alias("t")).select(
+        "leaf", "slots", "docs", F.xxhash64("t.constants").alias("template"), "t.needed"
+    )
+    # The documents of a template's lines are at least as many as its own.
+    enough = fixed.groupBy("leaf", "template", "needed").agg(F.sum("docs").alias("n")).where("n >= needed").drop("n")
+    fixed = fixed.drop("docs").join(enough, ["leaf", "template", "needed"]).checkpoint()
     members = busy.join(fixed, ["leaf", "slots"])
-    each = members.select("leaf", "template", "document").distinct().groupBy("leaf", "template").count()
-    templates = each.where(F.col("count") >= limits.documents).select("leaf", "template")
-    return fixed.join(templates, ["leaf", "template"]).select("leaf", "slots")
+    each = members.select("leaf", "template", "needed", "document").distinct().groupBy("leaf", "template", "needed").count()
+    templates = each.where(F.col("count") >= F.col("needed")).select("leaf", "template")
+    return fixed.join(templates, ["leaf", "template"]).select("leaf", "slots").distinct()
 
 
 def drop_recurring_lines(docs: DataFrame, limits: Limits | None = None) -> DataFrame:
