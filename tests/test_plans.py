@@ -37,6 +37,13 @@ def test_history_reads_twice_and_shuffles_at_most_five_times(spark, sf001):
     assert windows and all(re.search(r"windowspecdefinition\(_segment#\d+, region", line) for line in windows)
 
 
+def test_history_joins_without_collecting_segments_on_the_driver(spark, sf001):
+    history = series.price_history(to_silver(tables.observations(spark, sf001)))
+    assert "Broadcast" not in plan(history)
+    history.toArrow()
+    assert "Broadcast" not in plan(history)
+
+
 def test_brand_windows_over_outlets_are_split_by_day(spark, sf001):
     text = plan(series.brand_switches(to_silver(tables.observations(spark, sf001))))
     windows = [line for line in text.splitlines() if " Window [" in line]
