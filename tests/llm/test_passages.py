@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pyarrow as pa
 
 from pricetrail.llm import passages
@@ -62,3 +63,16 @@ def test_lookup_finds_every_similar_window():
         near = leaders.near(values, core)
         assert all(any(other is n for n in near) for other in like)
         leaders.add(doc, values, core, (core, values.tobytes()))
+
+
+def test_a_window_is_matched_with_one_that_is_no_leader():
+    first = np.arange(passages.LENGTH, dtype="<u2")
+    second, third = first.copy(), first.copy()
+    second[:6] += 1000
+    third[:6] += 1000
+    third[-6:] += 1000
+    assert passages.common_passage(first, second) and passages.common_passage(second, third)
+    assert not passages.common_passage(first, third)
+    rows = [{"key": 1, "doc_id": i, "start": 0, "core": 10, "around": w.tobytes()} for i, w in enumerate((first, second, third))]
+    found = pa.Table.from_batches(passages._compared(["key"])(iter([pa.RecordBatch.from_pylist(rows)]))).to_pylist()
+    assert {(m["doc_id"], m["other_id"]) for m in found} == {(0, 1), (1, 0), (1, 2), (2, 1)}
