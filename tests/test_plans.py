@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import os
 import re
+import time
 
 from pricetrail.operators import dashboard, quality, series
 from pricetrail.operators.silver import silver_schema, to_silver
@@ -67,3 +69,16 @@ def test_date_range_prunes_month_partitions(spark, sf0001, scratch):
 def test_all_checks_run_in_one_scan(spark, sf001):
     results = quality.validate(jobs.bronze_rows(spark, sf001), jobs.suite(spark, sf001), jobs.file_headers(spark, sf001))
     assert optimized(results).count("Relation [source_file") == 1
+
+
+def test_shuffle_files_of_a_stored_table_are_deleted(spark, sf0001, scratch):
+    def files() -> set[str]:
+        folder = spark.sparkContext.getConf().get("spark.local.dir")
+        return {f for _, _, names in os.walk(folder) for f in names if f.startswith("shuffle_")}
+
+    before = files()
+    overwrite_partitions(jobs.history_rows(spark, sf0001), f"{scratch}/history")
+    deadline = time.time() + 10
+    while (left := files() - before) and time.time() < deadline:
+        time.sleep(0.1)
+    assert not left
