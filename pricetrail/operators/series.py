@@ -237,26 +237,22 @@ def brand_switches(
     ties = list(ties)
     leading = ties[: ties.index(brand) + 1]
     rows = typed.where(F.col(key).isNotNull() & F.col(day).isNotNull())
-    groups = rows.select(key, day, *leading).distinct()
-    within = Window.partitionBy(key, day).orderBy(*_asc_nulls_last(leading))
-    lagged = groups.withColumns({"_prev_brand": F.lag(brand).over(within), "_position": F.row_number().over(within)})
+    groups, _ = day_groups(rows, key, day, leading, carried=brand)
+    first, last = F.col("_position") == 1, F.col("_is_last")
 
-    # The largest struct is the last group of the day: NULLs sort last.
-    place = F.struct(*[x for c in leading for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
-    last = groups.groupBy(key, day).agg(F.max(place)[brand].alias("_last_brand"))
-    across = Window.partitionBy(key).orderBy(day)
-    days = last.select(
-        key, day, F.lag("_last_brand").over(across).alias("_day_before"), F.row_number().over(across).alias("_day_number")
-    )
-
-    first = F.col("_position") == 1
-    lagged = lagged.join(days, [key, day]).withColumn(
-        "_prev_brand", F.when(first, F.col("_day_before")).otherwise(F.col("_prev_brand"))
+    # The first and the last group of each day, which may be one.
+    days = groups.where(first | last).groupBy(key, day).agg(
+        F.max(F.when(first, F.col(brand))).alias("_first_brand"), F.max(F.when(last, F.col(brand))).alias("_last_brand")
     )
-    changed = (~first | (F.col("_day_number") > 1)) & ~F.col(brand).eqNullSafe(F.col("_prev_brand"))
-    return lagged.where(changed).select(
+    across = Window.partitionBy(key).orderBy(day)
+    heads = days.select(
+        key, day, F.col("_first_brand").alias(brand), F.lag("_last_brand").over(across).alias("_previous"),
+        F.row_number().over(across).alias("_day_number"),
+    ).where("_day_number > 1").drop("_day_number")
+    followed = heads.unionByName(groups.where(~first).select(*heads.columns))
+    return followed.where(~F.col(brand).eqNullSafe(F.col("_previous"))).select(
         F.col(key).alias("station_id"),
         F.col(day).alias("changed_on"),
-        F.col("_prev_brand").alias("from_brand"),
+        F.col("_previous").alias("from_brand"),
         F.col(brand).alias("to_brand"),
     )

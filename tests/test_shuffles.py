@@ -43,3 +43,8 @@ def test_station_versions_do_not_move_the_attributes_of_every_day(spark):
     versions = series.station_versions(rows)
     assert total(versions, "ShuffleExchangeExec", "dataSize") < 1000 * rows.count()
     assert versions.count() == 50
+
+
+def test_brand_switches_do_not_move_the_attributes_of_every_day(spark):
+    rows = surveyed(spark)
+    assert total(series.brand_switches(rows), "ShuffleExchangeExec", "dataSize") < 1000 * rows.count()
