@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pricetrail.operators import series
+from pricetrail.operators import reports, series
 from pricetrail.profile import RAW_COLUMNS
 
 
@@ -48,3 +49,10 @@ def test_station_versions_do_not_move_the_attributes_of_every_day(spark):
 def test_brand_switches_do_not_move_the_attributes_of_every_day(spark):
     rows = surveyed(spark)
     assert total(series.brand_switches(rows), "ShuffleExchangeExec", "dataSize") < 1000 * rows.count()
+
+
+def test_brand_transitions_do_not_move_the_attributes_of_every_day(spark):
+    rows = surveyed(spark).withColumn("brand", F.when(F.col("collected_on") < "2021-03-01", "A").otherwise("B"))
+    matrix = reports.brand_transition_matrix(series.brand_switches(rows))
+    assert total(matrix, "ShuffleExchangeExec", "dataSize") < 1000 * rows.count()
+    assert [(r.from_brand, r.to_brand) for r in matrix.collect()] == [("A", "B")]
