@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.operators import reports, series
+from pricetrail.operators import dependencies, reports, series
 from pricetrail.profile import RAW_COLUMNS
 
 
@@ -56,3 +56,8 @@ def test_brand_transitions_do_not_move_the_attributes_of_every_day(spark):
     matrix = reports.brand_transition_matrix(series.brand_switches(rows))
     assert total(matrix, "ShuffleExchangeExec", "dataSize") < 1000 * rows.count()
     assert [(r.from_brand, r.to_brand) for r in matrix.collect()] == [("A", "B")]
+
+
+def test_column_pairs_are_not_counted_row_by_row(spark):
+    rows = surveyed(spark).selectExpr(*[f"cast({c} as string) {c}" for c in RAW_COLUMNS])
+    assert total(dependencies.pair_counts(rows), "GenerateExec", "numOutputRows") < 40 * rows.count()
