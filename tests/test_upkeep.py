@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.operators import quality, series
 from pricetrail.operators.silver import history_schema, silver_schema, to_silver
@@ -12,6 +13,7 @@ from pricetrail.plans import jobs, pipeline, upkeep
 from pricetrail.profile import BATCH, RAW_COLUMNS
 from pricetrail.sinks.files import overwrite_partitions
 from tests.test_deliveries import raw_lines
+from tests.test_shuffles import surveyed, total
 
 
 def same_rows(a, b) -> bool:
@@ -74,6 +76,22 @@ def test_only_months_with_new_neighbours_are_written(spark, tmp_path):
     assert same_rows(spark.read.schema(history_schema()).parquet(history), rebuilt)
 
 
+def test_upkeep_moves_hashes_and_keeps_no_checkpoint_of_whole_rows(spark, tmp_path, monkeypatch):
+    rows = surveyed(spark).withColumns({"year": F.year("collected_on"), "month": F.month("collected_on")})
+    after = rows.where("station_id != '7'")
+    changed = upkeep.changed_series(rows, after)
+    assert total(changed, "ShuffleExchangeExec", "dataSize") < 200 * rows.count()
+    assert [r[0].station_id for r in changed.collect()] == ["7"]
+
+    kept, checkpoint = [], type(rows).checkpoint
+    monkeypatch.setattr(type(rows), "checkpoint", lambda df, *a, **b: kept.append(df.columns) or checkpoint(df, *a, **b))
+    silver, history = str(tmp_path / "silver"), str(tmp_path / "history")
+    overwrite_partitions(rows, silver)
+    overwrite_partitions(series.price_history(rows), history)
+    upkeep.deliver_again(spark, after, silver, history)
+    assert not [columns for columns in kept if "street" in columns]
+
+
 @pytest.mark.parametrize("file_name", ["sh_2019_01.csv", "sh_2021_02.csv"])
 def test_history_refresh_of_any_file(spark, sf0001, file_name):
     want = series.price_history(jobs.partition_reload(spark, sf0001, file_name))
